@@ -34,6 +34,20 @@ def element_type(df: DataFrame, column: str = "cars") -> T.StructType:
     return df.schema[column].dataType.elementType
 
 
+def is_cleaned(df: DataFrame, column: str = "cars") -> bool:
+    """Whether the slots already carry ``car_idx`` (empty slots removed)."""
+    return "car_idx" in element_type(df, column).fieldNames()
+
+
+def _indexed_cars(packets: DataFrame) -> tuple[Column, T.StructType]:
+    """Slots with ``car_idx`` and without empty ones; cleaned input passes as is."""
+    el = element_type(packets)
+    if is_cleaned(packets):
+        return F.col("cars"), el
+    indexed = T.StructType([T.StructField("car_idx", T.IntegerType())] + el.fields)
+    return index_and_prune(F.col("cars"), el), indexed
+
+
 def first_session_type(session_packets: DataFrame) -> DataFrame:
     """``(session_uid, session_type)`` of each session's first session packet."""
     return session_packets.groupBy("session_uid").agg(
@@ -60,9 +74,7 @@ def clean_cars(packets: DataFrame, trim_time_trial: bool = True) -> DataFrame:
     Emptiness is judged before non-finite values are nulled, so a slot that
     holds only NaN stays.  Requires ``session_type`` when trimming.
     """
-    el = element_type(packets)
-    cars = index_and_prune(F.col("cars"), el)
-    indexed = T.StructType([T.StructField("car_idx", T.IntegerType())] + el.fields)
+    cars, indexed = _indexed_cars(packets)
     cars = null_non_finite(cars, T.ArrayType(indexed))
     if trim_time_trial:
         cars = first_slot_when(cars, F.col("session_type") == TIME_TRIAL)
@@ -99,30 +111,31 @@ def lap_samples_full(lap_packets: DataFrame, session_packets: DataFrame,
 
 def car_status_slots(car_status_packets: DataFrame) -> Column:
     """Cleaned car-status slots with named wheel structs (``tyres_wear.rl`` ...)."""
-    el = element_type(car_status_packets)
-    cars = index_and_prune(F.col("cars"), el)
-    indexed = T.StructType([T.StructField("car_idx", T.IntegerType())] + el.fields)
+    cars, indexed = _indexed_cars(car_status_packets)
     cars = null_non_finite(cars, T.ArrayType(indexed))
-    names = [f.name for f in el.fields]
+    wheels = [f.name for f in indexed.fields
+              if f.name in ("tyres_wear", "tyres_damage") and isinstance(f.dataType, T.ArrayType)]
     return F.transform(
         cars,
         lambda c: F.struct(
-            c["car_idx"].alias("car_idx"),
-            *[
-                (wheels_struct(c[n]) if n in ("tyres_wear", "tyres_damage") else c[n]).alias(n)
-                for n in names
-            ],
+            *[(wheels_struct(c[f.name]) if f.name in wheels else c[f.name]).alias(f.name)
+              for f in indexed.fields]
         ),
     )
 
 
 def participant_slots(participant_packets: DataFrame) -> Column:
     """Indexed roster slots with empty ones removed (a blank name is content)."""
-    return index_and_prune(F.col("cars"), element_type(participant_packets))
+    return _indexed_cars(participant_packets)[0]
 
 
 def slot_at(arr: Column, index: Column, element: T.StructType) -> Column:
-    """Original slot ``index`` of ``arr``; null when out of range or empty."""
+    """Original slot ``index`` of ``arr``; null when out of range or empty.
+
+    On cleaned slots (with ``car_idx``) the slot is found by its index.
+    """
+    if "car_idx" in element.fieldNames():
+        return F.get(F.filter(arr, lambda c: c["car_idx"] == index.cast("int")), 0)
     slot = F.get(arr, index.cast("int"))
     return F.when(slot.isNotNull() & ~is_blank_value(slot, element), slot)
 
