@@ -33,6 +33,7 @@ from paddock.operators.packets import (
 from paddock.plans import tiers
 from paddock.plans.statistics import STATISTICS_COLUMNS, statistics_of
 from paddock.sources import raw as rawsrc
+from paddock.sources.inventory import field_inventory
 from paddock.sources.storage import exists, job_folder, write_if_absent, write_partitions
 from paddock.sources.tables import Tables
 
@@ -377,3 +378,8 @@ def process_captures(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
 def process_new_captures(spark: SparkSession, root: str) -> DataFrame:
     """Incremental entry point over ``root``: process every capture not yet converted."""
     return process_captures(spark, Tables(spark, root), job_folder(spark, root, "pipeline"))
+
+
+def packet_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field path of the raw payloads per packet type, with JSON kind and payload count."""
+    return field_inventory(Tables(spark, root).raw_packets)
