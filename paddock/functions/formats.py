@@ -27,23 +27,23 @@ def lap_time_text(seconds: Column | str) -> Column:
     """
     us = F.bround(_col(seconds) * F.lit(1_000_000.0), 0).cast("bigint")
     ms = F.floor(us / F.lit(1000)).cast("bigint")
-    return F.format_string(
+    return F.when(ms.isNotNull(), F.format_string(
         "%02d:%02d.%03d",
         F.floor(ms / F.lit(60_000)).cast("bigint"),
         F.floor(F.pmod(ms, F.lit(60_000)) / F.lit(1000)).cast("bigint"),
         F.pmod(ms, F.lit(1000)),
-    )
+    ))
 
 
 def duration_text(seconds: Column | str) -> Column:
     """Whole seconds as ``01h 02m 03s``; hours keep growing past 24."""
     s = _col(seconds).cast("bigint")
-    return F.format_string(
+    return F.when(s.isNotNull(), F.format_string(
         "%02dh %02dm %02ds",
         F.floor(s / F.lit(3600)).cast("bigint"),
         F.floor(F.pmod(s, F.lit(3600)) / F.lit(60)).cast("bigint"),
         F.pmod(s, F.lit(60)),
-    )
+    ))
 
 
 def _group_thousands(n: Column) -> Column:

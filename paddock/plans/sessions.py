@@ -116,11 +116,13 @@ def session_list_unnumbered(t: Tables) -> DataFrame:
     return df.join(nat, df["nationality_id"] == nat["_nid"], "inner").drop("_nid")
 
 
-LIST_ORDER = [F.col("session_start").desc(), F.col(S).asc()]
+def list_order() -> list:
+    """Session-list order: newest start first, then session id."""
+    return [F.col("session_start").desc(), F.col(S).asc()]
 
 
 def session_list_of(t: Tables) -> DataFrame:
-    df = global_position(session_list_unnumbered(t), LIST_ORDER)
+    df = global_position(session_list_unnumbered(t), list_order())
     return df.select(
         "position", position_text("position").alias("position_text"), "session_start", "team",
         "nationality", "track", "lap_count", "duration_text", "fastest_lap_text",
