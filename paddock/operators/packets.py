@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from paddock.functions.cleaning import (
     first_slot_when,
     index_and_prune,
+    is_blank_struct,
     is_blank_value,
     null_non_finite,
     wheels_struct,
@@ -100,13 +101,50 @@ LAP_FIELDS = ["current_lap_num", "sector", "pit_status", "penalties", "car_posit
               "sector1_time", "sector2_time", "lap_distance"]
 
 
+def explode_slots(packets: DataFrame, header: list[str], fields: list[str] | None = None,
+                  trim_time_trial: bool = True) -> DataFrame:
+    """One row per remaining slot, cleaned with code-generated column expressions.
+
+    Slots are exploded with their position (``car_idx``) first; emptiness
+    and non-finite values are then plain column predicates, which Spark
+    compiles, instead of array lambdas, which it interprets.  Only packets of
+    time-trial sessions evaluate one array lambda, to find their first
+    occupied slot.  Requires ``session_type`` when trimming.
+    """
+    el = element_type(packets)
+    names = fields if fields is not None else [f.name for f in el.fields if f.name != "car_idx"]
+    if is_cleaned(packets):
+        cleaned = clean_cars(packets, trim_time_trial)
+        return explode_cars(cleaned, header, names)
+    slots = F.arrays_zip(F.sequence(F.lit(0), F.greatest(F.size("cars") - 1, F.lit(0))),
+                         F.col("cars"))
+    if trim_time_trial:
+        # 1-based position of the first occupied slot (0 when none).  A null
+        # entry in front turns "none" into a null row that the filter drops,
+        # so the position is used once and the lambda runs once per packet.
+        occupied = F.transform("cars", lambda c: ~is_blank_struct(c, el))
+        first = F.array_position(occupied, True)
+        slot_type = packets.select(slots.alias("_s")).schema["_s"].dataType
+        padded = F.concat(F.array(F.lit(None).cast(slot_type.elementType)), slots)
+        slots = F.when(F.col("session_type") == TIME_TRIAL,
+                       F.slice(padded, first + 1, 1)).otherwise(slots)
+    exploded = packets.select(*header, F.explode(slots).alias("_z"))
+    z = exploded.schema["_z"].dataType.fieldNames()
+    idx, car = F.col("_z")[z[0]], F.col("_z")[z[1]]
+    types = {f.name: f.dataType for f in el.fields}
+    return exploded.where(car.isNotNull() & ~is_blank_struct(car, el)).select(
+        *header, idx.cast("int").alias("car_idx"),
+        *[null_non_finite(car[n], types[n]).alias(n) for n in names],
+    )
+
+
 def lap_samples_full(lap_packets: DataFrame, session_packets: DataFrame,
                      fields: list[str] | None = None,
                      header: list[str] | None = None) -> DataFrame:
     """Every car sample of the full tier, exact repeats not yet removed."""
     hdr = header or ["ingest_seq", "session_uid", "frame_id", "session_time", "player_car_index"]
-    packets = clean_cars(with_session_type(lap_packets, session_packets))
-    return explode_cars(packets, hdr + ["session_type"], fields)
+    packets = with_session_type(lap_packets, session_packets)
+    return explode_slots(packets, hdr + ["session_type"], fields)
 
 
 def car_status_slots(car_status_packets: DataFrame) -> Column:
