@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.formats import lap_time_text, session_second
-from paddock.operators.ordering import ORD, first_per_group, order_key, ordered
+from paddock.operators.ordering import ORD, first_per_group, ordered
 
 CAR = ["session_uid", "car_idx"]
 LAP = ["session_uid", "car_idx", "current_lap_num"]
@@ -27,22 +27,35 @@ def lap_end_samples(samples: DataFrame, condition: Column) -> DataFrame:
     return first_per_group(samples.where(condition), LAP, last=True)
 
 
+def _end_flag(samples: DataFrame, condition: Column, name: str) -> DataFrame:
+    """Flag the last sample (packet order) of each car and lap among rows meeting ``condition``.
+
+    One window over ``(session, car, lap, condition)``; every row stays, so
+    the caller can aggregate other measures in the same pass.
+    """
+    cond = F.coalesce(condition, F.lit(False))
+    w = ordered(*LAP, "_cond", descending=True)
+    return (samples.withColumn("_cond", cond)
+            .withColumn(name, F.col("_cond") & (F.row_number().over(w) == 1))
+            .drop("_cond"))
+
+
 def driver_fastest_lap(samples: DataFrame, floor: float = LAP_TIME_FLOOR) -> DataFrame:
     """Per car: report fastest lap, its text, and the official fastest lap.
 
     ``fastest_lap`` is the least lap time among the lap-end samples of
     timed rows (last sector, not in the pits, time above ``floor``); invalid
     laps count.  ``official_fastest_lap`` is the least positive completed-lap
-    time over all of the car's samples.
+    time over all of the car's samples.  Both come from one pass.
     """
     timed = ((F.col("sector") == 2) & (F.col("pit_status") == 0)
              & (F.col("current_lap_time") > F.lit(floor)))
-    ends = lap_end_samples(samples, timed).groupBy(*CAR).agg(
-        F.min("current_lap_time").alias("fastest_lap"))
-    official = samples.groupBy(*CAR).agg(
+    flagged = _end_flag(samples, timed, "_end")
+    agg = flagged.groupBy(*CAR).agg(
+        F.min(F.when(F.col("_end"), F.col("current_lap_time"))).alias("fastest_lap"),
         F.min(F.when(F.col("last_lap_time") > 0, F.col("last_lap_time"))).alias(
             "official_fastest_lap"))
-    return official.join(ends, CAR, "left").select(
+    return agg.select(
         *CAR, "fastest_lap", lap_time_text("fastest_lap").alias("fastest_lap_text"),
         "official_fastest_lap",
     )
@@ -62,21 +75,24 @@ def race_total_time(samples: DataFrame) -> DataFrame:
     times + penalties (it counts lap one twice and omits the final lap, as
     the classic report does); ``elapsed_time`` = sum of completed-lap times
     + last row's current lap time + penalties.  A null term nulls the sum.
+    One window and one aggregation over the last-sector rows.
     """
     s2 = samples.where(F.col("sector") == 2)
-    ends = first_per_group(s2, LAP, last=True)
-    key = order_key()
-    agg = ends.groupBy(*CAR).agg(
-        F.min_by("current_lap_time", key).alias("first_current"),
-        F.max_by("current_lap_time", key).alias("last_current"),
-        F.sum("last_lap_time").alias("sum_last"),
-        (F.count("last_lap_time") == F.count(F.lit(1))).alias("complete"),
+    flagged = _end_flag(s2, F.lit(True), "_end")
+    end = F.col("_end")
+    keyed = F.struct(*[F.col(c) for c in ORD], F.col("current_lap_time").alias("v"))
+    agg = flagged.groupBy(*CAR).agg(
+        F.max("current_lap_num").alias("laps"),
+        F.max("penalties").alias("penalties"),
+        F.min(F.when(end, keyed))["v"].alias("first_current"),
+        F.max(F.when(end, keyed))["v"].alias("last_current"),
+        F.sum(F.when(end, F.col("last_lap_time"))).alias("sum_last"),
+        (F.count(F.when(end, F.col("last_lap_time")))
+         == F.count(F.when(end, F.lit(1)))).alias("complete"),
     )
-    summary = sector2_summary(samples).withColumnRenamed("penalty", "penalties")
-    out = summary.join(agg, CAR, "left")
     sum_last = F.when(F.col("complete"), F.col("sum_last"))
     pen = F.col("penalties").cast("double")
-    return out.select(
+    return agg.select(
         *CAR, "laps", "penalties",
         (F.col("first_current") + sum_last + pen).alias("total_time"),
         (sum_last + F.col("last_current") + pen).alias("elapsed_time"),

@@ -16,6 +16,7 @@ from paddock.operators import laps as L
 from paddock.operators.dims import attach_label, nationality_table
 from paddock.plans import tiers
 from paddock.plans.statistics import session_facts_of
+from paddock.sources.storage import materialized
 from paddock.sources.tables import Tables
 
 S = "session_uid"
@@ -128,7 +129,7 @@ def classification_base(t: Tables, race: bool) -> tuple[DataFrame, DataFrame]:
     facts = session_facts_of(tiers.incident_session_packets(t))
     is_race = F.col("session_type").isin(*RACE_TYPES)
     chosen = facts.where(is_race if race else ~F.coalesce(is_race, F.lit(False))).select(S)
-    samples = tiers.lap_samples(t).join(chosen, S, "left_semi")
+    samples = materialized(tiers.lap_samples(t).join(chosen, S, "left_semi"))
     roster = roster_of(t).join(chosen, S, "left_semi")
     dfl = L.driver_fastest_lap(samples).select(*CAR, "fastest_lap", "fastest_lap_text")
     s2 = L.sector2_summary(samples)
@@ -176,10 +177,14 @@ def penalties_vary(spark: SparkSession, root: str) -> DataFrame:
 # --- lap analysis -------------------------------------------------------------
 
 def field_laps_of(t: Tables) -> DataFrame:
-    """Lap-end rows of every car with sector times and the roster's ownership flag."""
+    """Lap-end rows of every car with sector times and the roster's ownership flag.
+
+    Stored once in the shared checkpoint folder: the lap analysis reads it
+    in several branches (own laps, leaders, records, tyres).
+    """
     laps = L.field_laps(tiers.lap_samples(t))
     own = roster_of(t).select(*CAR, "own", "driver_code")
-    return laps.join(own, CAR, "left")
+    return materialized(laps.join(own, CAR, "left"))
 
 
 def field_laps(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ from paddock.functions.formats import (
 from paddock.operators.ordering import order_key
 from paddock.operators.packets import element_type, slot_at
 from paddock.plans import tiers
+from paddock.sources.storage import materialized
 from paddock.sources.tables import Tables
 
 S = "session_uid"
@@ -154,9 +155,11 @@ def player_profile(spark: SparkSession, root: str) -> DataFrame:
     return player_profile_of(tiers.latest_participant_packets(t), tiers.downsampled_car_status(t))
 
 
-def datapoint_count_of(t: Tables) -> DataFrame:
+def datapoint_count_of(t: Tables, samples: DataFrame | None = None) -> DataFrame:
     """Serving-tier packets per session across all packet types."""
-    lap = tiers.thinned_lap_samples(t, ["current_lap_num", "pit_status"]).select(S, "ingest_seq")
+    if samples is None:
+        samples = tiers.thinned_lap_samples(t, ["current_lap_num", "pit_status"])
+    lap = samples.select(S, "ingest_seq")
     parts = [
         lap.groupBy(S).agg(F.count_distinct("ingest_seq").alias("n")),
         tiers.downsampled_car_status(t).groupBy(S).agg(F.count(F.lit(1)).alias("n")),
@@ -189,7 +192,7 @@ def statistics_of(t: Tables) -> DataFrame:
     """One statistics row per session having a session packet (not yet stored)."""
     incidents = tiers.incident_session_packets(t)
     facts = session_facts_of(incidents)
-    samples = tiers.lap_samples(t)
+    samples = materialized(tiers.lap_samples(t))
     capture = t.session_packets.groupBy(S).agg(F.min("capture_id").alias("capture_id"))
     events = player_event_counts_of(tiers.event_packets(t), facts.select(S))
     out = (
@@ -199,7 +202,7 @@ def statistics_of(t: Tables) -> DataFrame:
         .join(events, S, "left")
         .join(player_profile_of(tiers.latest_participant_packets(t),
                                 tiers.downsampled_car_status(t)), S, "left")
-        .join(datapoint_count_of(t), S, "left")
+        .join(datapoint_count_of(t, samples), S, "left")
     )
     return out.select(*STATISTICS_COLUMNS)
 

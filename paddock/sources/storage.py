@@ -28,9 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
     on a cluster the setting is required.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if conf:
+        if not current:
+            spark.sparkContext.setCheckpointDir(conf)
         return conf
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
     master = spark.sparkContext.master
@@ -80,3 +82,14 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
 def write_if_absent(df: DataFrame, path: str) -> None:
     """Create a table at ``path`` only when nothing is there yet."""
     df.write.mode("ignore").parquet(path)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one job reads the same derived table in several branches
+    (which Spark would otherwise recompute per branch), and to cut long
+    lineage; the files survive the loss of executors.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
