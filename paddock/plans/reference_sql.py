@@ -244,3 +244,62 @@ REFERENCE_SQL = {
     "player_event_counts": PLAYER_EVENT_COUNTS_SQL,
     "race_total_time": RACE_TOTAL_TIME_SQL,
 }
+
+_PARTICIPANT_FIELDS = ["ai_controlled", "driver_id", "team_id", "race_number", "nationality",
+                       "your_telemetry"]
+_EMPTY_ROSTER_SLOT = " AND ".join(
+    [f"coalesce(c.{f} = 0, true)" for f in _PARTICIPANT_FIELDS] + ["coalesce(c.name = '', true)"])
+
+# Roster of each session's last participant packet, with team label (trimmed,
+# least value per code) and nationality, both inner-joined.
+PARTICIPANT_ROSTER_CTE = f"""
+last_part AS (
+  SELECT * FROM participant_packets
+  QUALIFY row_number() OVER (PARTITION BY session_uid
+                             ORDER BY frame_id DESC, session_time DESC, ingest_seq DESC) = 1),
+roster_slots AS (
+  SELECT p.session_uid, CAST(r.idx AS INTEGER) AS car_idx, p.cars[r.idx + 1] AS c
+  FROM last_part p, LATERAL (SELECT unnest(range(len(p.cars))) AS idx) r),
+team_labels AS (
+  SELECT trim(code) AS code, min(trim(value)) AS team FROM code_labels
+  WHERE trim(kind) = 'team' GROUP BY trim(code)),
+participant_roster AS (
+  SELECT s.session_uid, s.car_idx, s.c.name AS name,
+         upper(substring(coalesce(string_split(s.c.name, ' ')[2], s.c.name), 1, 3)) AS driver_code,
+         t.team, n.nationality, s.c.your_telemetry AS your_telemetry,
+         s.c.your_telemetry = 0 AS own
+  FROM roster_slots s
+  JOIN team_labels t ON t.code = CAST(s.c.team_id AS VARCHAR)
+  JOIN nationalities n ON n.nationality_id = s.c.nationality
+  WHERE NOT ({_EMPTY_ROSTER_SLOT}))
+"""
+
+PARTICIPANT_ROSTER_SQL = "WITH " + PARTICIPANT_ROSTER_CTE + """
+SELECT session_uid, car_idx, name, driver_code, team, nationality, your_telemetry, own
+FROM participant_roster
+"""
+
+_GAP_TEXT = """CASE WHEN {g} IS NULL THEN NULL WHEN {g} = 0 THEN '+/-' ELSE
+  (CASE WHEN {g} > 0 THEN '+' ELSE '-' END)
+  || CAST(abs(CAST(round_even({g} * 1000, 0) AS BIGINT)) // 1000 AS VARCHAR) || '.'
+  || coalesce(nullif(rtrim(lpad(CAST(abs(CAST(round_even({g} * 1000, 0) AS BIGINT)) % 1000
+                                     AS VARCHAR), 3, '0'), '0'), ''), '0') || 's'
+END"""
+
+FASTEST_LAP_GAPS_SQL = "WITH " + DRIVER_FASTEST_LAP_CTE + "," + PARTICIPANT_ROSTER_CTE + f""",
+joined AS (
+  SELECT d.session_uid, d.car_idx, r.driver_code, d.fastest_lap, d.fastest_lap_text,
+         d.fastest_lap - min(d.fastest_lap) OVER (PARTITION BY d.session_uid) AS gap
+  FROM driver_fastest_lap d JOIN participant_roster r USING (session_uid, car_idx))
+SELECT session_uid, car_idx, driver_code, fastest_lap, fastest_lap_text, gap,
+       {_GAP_TEXT.format(g="gap")} AS gap_text,
+       row_number() OVER (PARTITION BY session_uid
+                          ORDER BY fastest_lap ASC NULLS LAST, car_idx) AS position,
+       CAST(row_number() OVER (PARTITION BY session_uid
+                               ORDER BY fastest_lap ASC NULLS LAST, car_idx) AS VARCHAR) || '.'
+         AS position_text
+FROM joined
+"""
+
+REFERENCE_SQL["participant_roster"] = PARTICIPANT_ROSTER_SQL
+REFERENCE_SQL["fastest_lap_gaps"] = FASTEST_LAP_GAPS_SQL
