@@ -24,6 +24,7 @@ from paddock.operators.ordering import global_position, order_key
 from paddock.plans import tiers
 from paddock.plans.reports import field_laps_of
 from paddock.plans.statistics import session_facts_of, statistics_of
+from paddock.sources.storage import materialized
 from paddock.sources.tables import Tables
 
 S = "session_uid"
@@ -106,8 +107,9 @@ def latest_session(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_list_unnumbered(t: Tables) -> DataFrame:
-    st = statistics_of(t)
-    cond = session_conditions_of(tiers.incident_session_packets(t)).select(S, "weather_label")
+    incidents = materialized(tiers.incident_session_packets(t))
+    st = statistics_of(t, incidents)
+    cond = session_conditions_of(incidents).select(S, "weather_label")
     df = st.join(cond, S, "left")
     df = attach_label(df, t.code_labels, "team", "team_id", "team", how="inner")
     df = attach_label(df, t.code_labels, "track", "track_id", "track", how="inner")
@@ -165,8 +167,9 @@ def session_list_page_rows(session_list_pages: DataFrame, page: int) -> DataFram
 def session_header(spark: SparkSession, root: str) -> DataFrame:
     """Per session, the detail header: start, track, duration, temperatures, assists."""
     t = Tables(spark, root)
-    st = statistics_of(t)
-    cond = session_conditions_of(tiers.incident_session_packets(t))
+    incidents = materialized(tiers.incident_session_packets(t))
+    st = statistics_of(t, incidents)
+    cond = session_conditions_of(incidents)
     df = st.join(cond.select(S, "max_air_temperature", "max_track_temperature", "track_length",
                              "weather_label"), S, "left")
     df = attach_label(df, t.code_labels, "track", "track_id", "track", how="left")

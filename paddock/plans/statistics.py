@@ -155,15 +155,18 @@ def player_profile(spark: SparkSession, root: str) -> DataFrame:
     return player_profile_of(tiers.latest_participant_packets(t), tiers.downsampled_car_status(t))
 
 
-def datapoint_count_of(t: Tables, samples: DataFrame | None = None) -> DataFrame:
+def datapoint_count_of(t: Tables, samples: DataFrame | None = None,
+                       incidents: DataFrame | None = None) -> DataFrame:
     """Serving-tier packets per session across all packet types."""
     if samples is None:
         samples = tiers.thinned_lap_samples(t, ["current_lap_num", "pit_status"])
+    if incidents is None:
+        incidents = tiers.incident_session_packets(t)
     lap = samples.select(S, "ingest_seq")
     parts = [
         lap.groupBy(S).agg(F.count_distinct("ingest_seq").alias("n")),
         tiers.downsampled_car_status(t).groupBy(S).agg(F.count(F.lit(1)).alias("n")),
-        tiers.incident_session_packets(t).groupBy(S).agg(F.count(F.lit(1)).alias("n")),
+        incidents.groupBy(S).agg(F.count(F.lit(1)).alias("n")),
         tiers.latest_participant_packets(t).groupBy(S).agg(F.count(F.lit(1)).alias("n")),
         tiers.event_packets(t).groupBy(S).agg(F.count(F.lit(1)).alias("n")),
     ]
@@ -188,9 +191,15 @@ STATISTICS_COLUMNS = [
 ]
 
 
-def statistics_of(t: Tables) -> DataFrame:
-    """One statistics row per session having a session packet (not yet stored)."""
-    incidents = tiers.incident_session_packets(t)
+def statistics_of(t: Tables, incidents: DataFrame | None = None) -> DataFrame:
+    """One statistics row per session having a session packet (not yet stored).
+
+    The serving-tier lap samples and session packets are each read by
+    several summaries, so both are materialised once in the shared
+    checkpoint folder (pass ``incidents`` to reuse an existing copy).
+    """
+    if incidents is None:
+        incidents = materialized(tiers.incident_session_packets(t))
     facts = session_facts_of(incidents)
     samples = materialized(tiers.lap_samples(t))
     capture = t.session_packets.groupBy(S).agg(F.min("capture_id").alias("capture_id"))
@@ -202,7 +211,7 @@ def statistics_of(t: Tables) -> DataFrame:
         .join(events, S, "left")
         .join(player_profile_of(tiers.latest_participant_packets(t),
                                 tiers.downsampled_car_status(t)), S, "left")
-        .join(datapoint_count_of(t, samples), S, "left")
+        .join(datapoint_count_of(t, samples, incidents), S, "left")
     )
     return out.select(*STATISTICS_COLUMNS)
 
