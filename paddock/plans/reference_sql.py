@@ -303,3 +303,23 @@ FROM joined
 
 REFERENCE_SQL["participant_roster"] = PARTICIPANT_ROSTER_SQL
 REFERENCE_SQL["fastest_lap_gaps"] = FASTEST_LAP_GAPS_SQL
+
+# Final weather and length, hottest temperatures and every weather seen among
+# the serving-tier session packets.
+SESSION_CONDITIONS_SQL = "WITH " + SESSION_INCIDENTS_CTE + """
+SELECT session_uid,
+       arg_max(weather, [frame_id, session_time, ingest_seq]) AS weather,
+       CASE arg_max(weather, [frame_id, session_time, ingest_seq])
+         WHEN 0 THEN 'Clear' WHEN 1 THEN 'Light Cloud' WHEN 2 THEN 'Overcast'
+         WHEN 3 THEN 'Light Rain' WHEN 4 THEN 'Heavy Rain' WHEN 5 THEN 'Storm'
+         ELSE CAST(arg_max(weather, [frame_id, session_time, ingest_seq]) AS VARCHAR) END
+         AS weather_label,
+       arg_max(track_length, [frame_id, session_time, ingest_seq]) AS track_length,
+       max(air_temperature) AS max_air_temperature,
+       max(track_temperature) AS max_track_temperature,
+       coalesce(list_sort(list_distinct(list(weather) FILTER (WHERE weather IS NOT NULL))), [])
+         AS weathers
+FROM incidents GROUP BY session_uid
+"""
+
+REFERENCE_SQL["session_conditions"] = SESSION_CONDITIONS_SQL

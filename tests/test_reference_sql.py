@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from paddock.plans import full_tier, ingest, reports, statistics
+from paddock.plans import full_tier, ingest, reports, sessions, statistics
 from paddock.plans.reference_sql import REFERENCE_SQL
 
 from .compare import assert_same, duck, rows_of_duck, rows_of_spark
@@ -25,6 +25,7 @@ JOBS = {
     "race_total_time": reports.race_total_time,
     "participant_roster": reports.participant_roster,
     "fastest_lap_gaps": reports.fastest_lap_gaps,
+    "session_conditions": sessions.session_conditions,
 }
 
 
