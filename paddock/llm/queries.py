@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.llm.near_duplicates import near_duplicate_classes
 from paddock.llm.packing import pack_documents
 from paddock.sources.tables import read_table
 
@@ -11,3 +12,8 @@ from paddock.sources.tables import read_table
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place every document's tokens in training sequences of 4096."""
     return pack_documents(read_table(spark, root, "documents"), capacity=4096)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Name the class of near-duplicates that each document belongs to."""
+    return near_duplicate_classes(read_table(spark, root, "documents"), similarity=0.8)
