@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm.near_duplicates import near_duplicate_classes
 from paddock.llm.packing import pack_documents
+from paddock.llm.secrets import secret_spans
 from paddock.sources.tables import read_table
 
 
@@ -17,3 +18,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Name the class of near-duplicates that each document belongs to."""
     return near_duplicate_classes(read_table(spark, root, "documents"), similarity=0.8)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """List the secrets in every document."""
+    return secret_spans(read_table(spark, root, "documents"))
