@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.llm.decontamination import benchmark_leaks
 from paddock.llm.near_duplicates import near_duplicate_classes
 from paddock.llm.packing import pack_documents
 from paddock.llm.secrets import secret_spans
@@ -23,3 +24,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """List the secrets in every document."""
     return secret_spans(read_table(spark, root, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Pair documents with the benchmark items that they repeat."""
+    return benchmark_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
