@@ -8,6 +8,7 @@ from paddock.llm.decontamination import benchmark_leaks
 from paddock.llm.near_duplicates import near_duplicate_classes
 from paddock.llm.packing import pack_documents
 from paddock.llm.secrets import secret_spans
+from paddock.llm.toxicity import score_documents
 from paddock.sources.tables import read_table
 
 
@@ -29,3 +30,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Pair documents with the benchmark items that they repeat."""
     return benchmark_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score the toxicity of every document, with the labels of four fifths as examples."""
+    return score_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
