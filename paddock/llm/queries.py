@@ -9,6 +9,7 @@ from paddock.llm.near_duplicates import near_duplicate_classes
 from paddock.llm.packing import pack_documents
 from paddock.llm.secrets import secret_spans
 from paddock.llm.toxicity import score_documents
+from paddock.llm.web_pages import extract_articles
 from paddock.sources.tables import read_table
 
 
@@ -35,3 +36,8 @@ def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score the toxicity of every document, with the labels of four fifths as examples."""
     return score_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_articles(read_table(spark, root, "pages"))
