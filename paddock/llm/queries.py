@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm.decontamination import benchmark_leaks
 from paddock.llm.near_duplicates import near_duplicate_classes
+from paddock.llm.nearest_vectors import best_matches
 from paddock.llm.packing import pack_documents
 from paddock.llm.secrets import secret_spans
 from paddock.llm.toxicity import score_documents
@@ -41,3 +42,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """Extract the article of every web page."""
     return extract_articles(read_table(spark, root, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches, among all vectors, of every fiftieth vector."""
+    return best_matches(read_table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
