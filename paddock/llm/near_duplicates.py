@@ -116,8 +116,8 @@ def signed(documents: DataFrame) -> DataFrame:
         sign, "doc_id bigint, content binary, bands array<bigint>, sketch binary")
 
 
-def overlaps(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of documents whose bags of shingles overlap enough."""
+def expanded_bags(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Bags of the ``wanted`` documents as sets: each occurrence of a shingle has its own hash."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -131,11 +131,13 @@ def overlaps(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataF
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(each))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["doc_id", "items"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    items = materialized(
-        documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-        .join(wanted, "doc_id", "left_semi").mapInArrow(expand, "doc_id bigint, items array<bigint>")
-        .distinct())
+    return (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+            .join(wanted, "doc_id", "left_semi").mapInArrow(expand, "doc_id bigint, items array<bigint>")
+            .distinct())
+
+
+def overlaps(items: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of documents whose bags overlap enough."""
     common = F.size(F.array_intersect("items_a", "items_b"))
     return (pairs.join(items.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
             .join(items.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
@@ -217,18 +219,20 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
         raise ValueError("bands are laid out for similarities of 0.8 or more")
     all_signed = materialized(signed(documents))
     first = all_signed.groupBy("content").agg(F.min("doc_id").alias("copy_of"))
-    copies = all_signed.select("doc_id", "content").join(first, "content")
-    texts = (all_signed.join(first, "content").where("doc_id = copy_of and sketch is not null")
-             .dropDuplicates(["doc_id", "content"]).select("doc_id", "bands", "sketch"))
+    copies = all_signed.select("doc_id", "content").join(first, "content").select("doc_id", "copy_of")
+    texts = materialized(
+        all_signed.where("sketch is not null").join(first, "content").where("doc_id = copy_of")
+        .dropDuplicates(["doc_id", "content"]).select("doc_id", "bands", "sketch"))
     buckets = texts.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialized(buckets.join(shared, "bucket"))
     sketches = texts.select("doc_id", "sketch")
+    items = materialized(expanded_bags(documents, members.select("doc_id").distinct()))
 
-    links = materialized(overlaps(documents, central_pairs(members), similarity))
+    links = materialized(overlaps(items, central_pairs(members), similarity))
     for best in (4, None):
-        pairs = materialized(remaining_pairs(members, sketches, connected_components(links), best))
-        links = materialized(links.union(overlaps(documents, pairs, similarity)))
+        pairs = remaining_pairs(members, sketches, connected_components(links), best)
+        links = materialized(links.union(overlaps(items, pairs, similarity)))
     classes = connected_components(links)
     return copies.join(classes, F.col("copy_of") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "copy_of").alias("class_id"), "copy_of")
