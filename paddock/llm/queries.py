@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm.decontamination import benchmark_leaks
+from paddock.llm.languages import identify_languages
 from paddock.llm.near_duplicates import near_duplicate_classes
 from paddock.llm.nearest_vectors import best_matches
 from paddock.llm.packing import pack_documents
@@ -47,3 +48,8 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches, among all vectors, of every fiftieth vector."""
     return best_matches(read_table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Identify the language of every web page; the documents' languages are the examples."""
+    return identify_languages(read_table(spark, root, "pages"), read_table(spark, root, "documents"))
