@@ -9,6 +9,7 @@ from paddock.llm.languages import identify_languages
 from paddock.llm.near_duplicates import near_duplicate_classes
 from paddock.llm.nearest_vectors import best_matches
 from paddock.llm.packing import pack_documents
+from paddock.llm.passages import common_passages
 from paddock.llm.secrets import secret_spans
 from paddock.llm.toxicity import score_documents
 from paddock.llm.web_pages import extract_articles
@@ -53,3 +54,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """Identify the language of every web page; the documents' languages are the examples."""
     return identify_languages(read_table(spark, root, "pages"), read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Find passages of 50 or more words that documents have in common."""
+    return common_passages(read_table(spark, root, "documents"), least_words=50)

@@ -13,6 +13,11 @@ WORDS = re.compile(r"\w+")
 CACHED_WORDS = 1_500_000
 
 
+def lowered(text: str) -> str:
+    """``text`` in lower case, each character in its place."""
+    return text.replace("İ", "I").lower()
+
+
 class WordHashes(dict):
     """Hash of each word, computed when first asked for."""
 
@@ -29,7 +34,7 @@ class WordHashes(dict):
             self.clear()
         words, sizes = [], []
         for text in texts:
-            own = WORDS.findall(text.lower())
+            own = WORDS.findall(lowered(text))
             if 0 < len(own) < least:
                 own += [""] * (least - len(own))
             words += own
