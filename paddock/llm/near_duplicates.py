@@ -25,10 +25,8 @@ SHINGLE_WORDS = 5
 #: Bands of registers.  Two texts of similarity 0.8 share none with a chance of 5 in 100 million.
 BANDS, ROWS = 32, 4
 REGISTERS = BANDS * ROWS
-#: Share of equal registers below which texts of similarity 0.8 hardly ever fall (3.5 deviations).
-LEAST_AGREEMENT = 0.8 - 3.5 * math.sqrt(0.8 * 0.2 / REGISTERS)
-#: Members of one bucket that are compared in one step.
-BLOCK = 1024
+#: Texts of one block, of which two are compared in one step.
+BLOCK = 512
 
 
 def bags(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,10 +83,9 @@ def bag_signatures(items: np.ndarray, counts: np.ndarray, text: np.ndarray, text
 
 
 def signed(documents: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, a 64-bit pair naming its word sequence, band keys and a sketch.
+    """Per document: ``doc_id``, a hash of its word sequence, and band keys.
 
-    The sketch holds eight bits of each register.  Texts without words have
-    neither bands nor sketch.
+    Texts without words have no band keys.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,18 +99,16 @@ def signed(documents: DataFrame) -> DataFrame:
                 keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(texts), 1))
                 for k in range(ROWS):
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + registers[:, k::ROWS])
-                sketches = (mix(registers) & np.uint64(255)).astype(np.uint8)
                 ends = np.cumsum(sizes).tolist()
                 content = [xxhash.xxh128_digest(hashes[e - n:e].tobytes() if n else text)
                            for text, n, e in zip(texts, sizes.tolist(), ends)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(content, pa.binary()),
-                     pa.array([k if n else None for k, n in zip(keys.view(np.int64), sizes)], pa.list_(pa.int64())),
-                     pa.array([s.tobytes() if n else None for s, n in zip(sketches, sizes)], pa.binary())],
-                    names=["doc_id", "content", "bands", "sketch"])
+                     pa.array([k if n else None for k, n in zip(keys.view(np.int64), sizes)], pa.list_(pa.int64()))],
+                    names=["doc_id", "content", "bands"])
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        sign, "doc_id bigint, content binary, bands array<bigint>, sketch binary")
+        sign, "doc_id bigint, content binary, bands array<bigint>")
 
 
 def expanded_bags(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -154,49 +149,57 @@ def central_pairs(members: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), "b").where("a != b").distinct())
 
 
-def remaining_pairs(members: DataFrame, sketches: DataFrame, classes: DataFrame, best: int | None) -> DataFrame:
-    """Pairs that share a bucket and most registers, but not yet a class.
+def remaining_links(pairs: DataFrame, items: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Links that the comparison with central members missed.
 
-    Buckets are compared block by block, so that no task holds a large one
-    whole.  With ``best``, each document gets that many partners per block,
-    those that agree most; without it, all of them.
+    Texts of one bucket have a central member ``b`` in common.  Those that
+    aren't in its class are compared with all others that have this ``b``, block
+    by block, so that no task holds a large bucket whole.  One link to each
+    other class is enough.
     """
-    labelled = members.join(classes, members.doc_id == classes.node, "left").select(
-        "bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("class"))
-    mixed = labelled.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    rows = (labelled.join(mixed.select("bucket"), "bucket", "left_semi").join(sketches, "doc_id")
-            .withColumn("block", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select("bucket", "doc_id", "class", "sketch", "block",
-                    F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-            .withColumn("bin", F.pmod(F.xxhash64("bucket", "i", "j"), F.lit(4096))))
+    named = classes.select("node", "component")
+    members = pairs.select("b", F.col("a").alias("doc_id")).union(pairs.select("b", F.col("b").alias("doc_id")).distinct())
+    classed = materialized(
+        members.join(named.withColumnRenamed("component", "own"), F.col("doc_id") == F.col("node"), "left").drop("node")
+        .join(named.withColumnRenamed("component", "central"), F.col("b") == F.col("node"), "left")
+        .select("b", "doc_id", F.coalesce("own", "doc_id").alias("class"),
+                (F.coalesce("own", "doc_id") != F.coalesce("central", "b")).alias("asks")))
+    sizes = classed.groupBy("b").agg(F.ceil(F.count_if("asks") / BLOCK).alias("asking"), F.ceil(F.count("*") / BLOCK).alias("all")).where("asking > 0")
+    spread = F.xxhash64("doc_id")
+    rows = classed.join(sizes, "b")
+    asking = rows.where("asks").select("b", "doc_id", "class", "asks", F.pmod(spread, F.col("asking")).alias("i"),
+                                       F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("all") - 1)).alias("j"))
+    asked = rows.select("b", "doc_id", "class", F.lit(False).alias("asks"),
+                        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("asking") - 1)).alias("i"),
+                        F.pmod(spread, F.col("all")).alias("j"))
+    bins = 1 + rows.count() // BLOCK
 
     def compare(table: pa.Table) -> pa.Table:
-        cells = np.stack([table[c].to_numpy() for c in ("bucket", "i", "j")])
-        order = np.lexsort(cells)
-        cells = cells[:, order]
-        doc, label, block = (table[c].to_numpy()[order] for c in ("doc_id", "class", "block"))
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)[order]
+        """Exact overlaps of each asking text with all that are asked in its cell."""
+        table = table.sort_by([("b", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        cells = np.stack([table[c].to_numpy() for c in ("b", "i", "j")])
+        doc, label, asks = (table[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "class", "asks"))
+        bag = table["items"].combine_chunks()
+        ends = bag.offsets.to_numpy()
+        found, names = [], bag.values.to_numpy()
         cuts = np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1
-        found = [np.empty((0, 2), np.int64)]
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(doc)]):
-            within = cells[1, start] == cells[2, start]
-            for u in range(start, end):
-                rest = slice(start, end)
-                other = (label[rest] != label[u]) & (within | (block[rest] != block[u])) & (doc[rest] != doc[u])
-                at = np.flatnonzero(other) + start
-                agree = (sketch[at] == sketch[u]).mean(axis=1)
-                at, agree = at[agree >= LEAST_AGREEMENT], agree[agree >= LEAST_AGREEMENT]
-                if best is not None and len(at) > best:
-                    at = at[np.argsort(-agree, kind="stable")[:best]]
-                if len(at):
-                    found.append(np.stack([np.minimum(doc[at], doc[u]), np.maximum(doc[at], doc[u])], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return rows.groupBy("bin").applyInArrow(compare, "a bigint, b bigint").distinct()
+            own = np.unique(names[ends[start]:ends[end]], return_inverse=True)[1]
+            at, size = ends[start:end] - ends[start], np.diff(ends[start:end + 1])
+            held = np.zeros(len(own), bool)
+            for u in np.flatnonzero(asks[start:end]):
+                mine = own[at[u]:at[u] + size[u]]
+                held[mine] = True
+                common = np.add.reduceat(held[own], at, dtype=np.int64)
+                held[mine] = False
+                near = np.flatnonzero((common >= similarity * (size + size[u] - common)) & ~asks[start:end]
+                                      & (label[start:end] != label[start + u]))
+                near = near[np.unique(label[start + near], return_index=True)[1]]
+                found += [(doc[start + u], doc[start + v]) for v in near]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return (asking.union(asked).join(items, "doc_id").withColumn("bin", F.pmod(F.xxhash64("b", "i", "j"), F.lit(bins)))
+            .groupBy("bin").applyInArrow(compare, "a bigint, b bigint"))
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -221,18 +224,16 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     first = all_signed.groupBy("content").agg(F.min("doc_id").alias("copy_of"))
     copies = all_signed.select("doc_id", "content").join(first, "content").select("doc_id", "copy_of")
     texts = materialized(
-        all_signed.where("sketch is not null").join(first, "content").where("doc_id = copy_of")
-        .dropDuplicates(["doc_id", "content"]).select("doc_id", "bands", "sketch"))
+        all_signed.where("bands is not null").join(first, "content").where("doc_id = copy_of")
+        .dropDuplicates(["doc_id", "content"]).select("doc_id", "bands"))
     buckets = texts.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialized(buckets.join(shared, "bucket"))
-    sketches = texts.select("doc_id", "sketch")
     items = materialized(expanded_bags(documents, members.select("doc_id").distinct()))
 
-    links = materialized(overlaps(items, central_pairs(members), similarity))
-    for best in (4, None):
-        pairs = remaining_pairs(members, sketches, connected_components(links), best)
-        links = materialized(links.union(overlaps(items, pairs, similarity)))
-    classes = connected_components(links)
+    pairs = materialized(central_pairs(members))
+    links = materialized(overlaps(items, pairs, similarity))
+    missed = remaining_links(pairs, items, connected_components(links), similarity)
+    classes = connected_components(links.union(missed))
     return copies.join(classes, F.col("copy_of") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "copy_of").alias("class_id"), "copy_of")
