@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.selection import without_ids
+
 #: The word positions that count, of a span of eight.
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 4, 5, 7))
 SPAN = 8
@@ -91,5 +93,4 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that repeat no benchmark item, with all their columns."""
-    leaked = benchmark_leaks(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    return without_ids(documents, benchmark_leaks(documents, benchmark))

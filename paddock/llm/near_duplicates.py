@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
+from paddock.llm.selection import without_ids
 from paddock.llm.texts import WordHashes, mix, shingles
 from paddock.sources.storage import materialized
 
@@ -237,3 +238,19 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     classes = connected_components(links.union(missed))
     return copies.join(classes, F.col("copy_of") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "copy_of").alias("class_id"), "copy_of")
+
+
+def without_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One document of each class of near-duplicates, that of the smallest ``doc_id``, with all columns.
+
+    Of rows that repeat both id and text one stays.  Documents without an id
+    are compared among themselves only, and only for equal texts.
+    """
+    classes = near_duplicate_classes(documents, similarity)
+    kept = without_ids(documents, classes.where("doc_id != class_id"))
+    repeated = materialized(documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    several = documents.join(repeated, documents["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi")
+    return without_ids(kept, repeated).union(
+        without_ids(several, classes.where("doc_id != class_id")).dropDuplicates(["doc_id", "text"]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm.decontamination import benchmark_leaks
+from paddock.llm.dialogues import rotate_speakers
 from paddock.llm.languages import identify_languages
 from paddock.llm.near_duplicates import near_duplicate_classes
 from paddock.llm.nearest_vectors import best_matches
@@ -59,3 +60,8 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Find passages of 50 or more words that documents have in common."""
     return common_passages(read_table(spark, root, "documents"), least_words=50)
+
+
+def dialogue_views(spark: SparkSession, root: str) -> DataFrame:
+    """Write out every conversation from the view of each participant."""
+    return rotate_speakers(read_table(spark, root, "conversations"))

@@ -123,3 +123,20 @@ def secret_spans(documents: DataFrame) -> DataFrame:
         "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"),
         number("hex").alias("n_hex"), F.sha2(described(F.col("base")), 256).alias("base_sha256"),
         described(F.array_sort(F.concat("base", "linked"))).alias("spans"))
+
+
+def without_secrets(documents: DataFrame) -> DataFrame:
+    """The documents with every secret, linked parts included, replaced by a mark.
+
+    All rows and columns stay; ``n_chars``, if there, is that of the new text.
+    """
+    spans = "spans"
+    while spans in documents.columns:
+        spans += "_"
+    found = with_secrets(documents.select(F.struct("*").alias("row"), "text")).select(
+        "row", F.array_sort(F.concat("base", "linked")).alias(spans)).select("row.*", spans)
+    marked = found.withColumn("text", F.when(F.size(spans) > 0, redacted(F.col("text"), F.col(spans))).otherwise(F.col("text")))
+    if "n_chars" in documents.columns:
+        marked = marked.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast(documents.schema["n_chars"].dataType))
+                                   .otherwise(F.col("n_chars")))
+    return marked.drop(spans)

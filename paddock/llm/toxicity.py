@@ -218,3 +218,8 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     model = train(documents, labels.where(~held_out()))
     return documents.select("doc_id", held_out().alias("held_out"), toxicity(model)(F.col("text")).alias("score")).select(
         "*", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below 0.5 with a model fitted to all labels, with all their columns."""
+    return documents.where(toxicity(train(documents, labels))(F.col("text")) < 0.5)
