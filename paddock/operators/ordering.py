@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.schemas import ORDER_COLUMNS
+from paddock.sources.storage import materialized
 
 ORD = list(ORDER_COLUMNS)
 
@@ -72,16 +73,18 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     A window without partition keys would pull every row into one task.
     Instead the rows are range-partitioned by the sort order, numbered inside
     each partition, and shifted by the row counts of the partitions before
-    them.  The count table has one row per partition and group, so its size
-    is bounded by the partition count times the number of groups.
+    them.  The range bounds come from a sample, so the partitioned rows are
+    stored first: numbering and counting must see the same partitions.  The
+    count table has one row per partition and group, so its size is bounded by
+    the partition count times the number of groups.  ``groups`` hold no nulls.
     """
     keys = [F.col(g) for g in groups]
-    sorted_df = df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
+    stored = materialized(df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
+    local = stored.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)),
     )
-    counts = local.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    counts = stored.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(

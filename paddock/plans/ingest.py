@@ -60,7 +60,7 @@ def capture_ingest_report(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_event_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Raw event packets as typed rows with optional car and lap time."""
-    recs = drop_exact_repeats(rawsrc.loadable(Tables(spark, root).raw_packets))
+    recs = drop_exact_repeats(rawsrc.of_type(Tables(spark, root).raw_packets, 3))
     ev = rawsrc.parse_packets(recs, 3)
     return ev.select("ingest_seq", "capture_id", "publish_time", S, "frame_id", "session_time",
                      "player_car_index", "event_string_code", "vehicle_idx", "lap_time")
@@ -68,7 +68,7 @@ def parse_event_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_participant_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Raw participant packets as one row per roster slot, names exactly as sent."""
-    recs = drop_exact_repeats(rawsrc.loadable(Tables(spark, root).raw_packets))
+    recs = drop_exact_repeats(rawsrc.of_type(Tables(spark, root).raw_packets, 4))
     return rawsrc.participant_slots_raw(recs)
 
 

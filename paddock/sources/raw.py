@@ -10,9 +10,12 @@ rejection reasons:
 * ``no_header``    - ``header.packetId`` or ``header.sessionUID`` missing or null;
 * ``unknown_type`` - ``packetId`` is not an integer from 0 to 7.
 
-Completeness is checked by parsing the payload wrapped as a one-element JSON
-array, so trailing text after the object (which a lenient parser would
-ignore) makes the record unparsable.
+Completeness is checked by parsing the payload as the first of two elements of
+a JSON array, the second being a hash of the payload.  Text after the object
+then changes the array's elements or breaks it, while white space around the
+object does no harm.  Objects that repeat a key are valid JSON, which the
+variant type refuses; their header is read with its declared types instead,
+the last of equal keys counting.
 """
 
 from __future__ import annotations
@@ -26,6 +29,11 @@ from pyspark.sql import types as T
 from paddock.schemas import PAYLOADS, TABLE_SCHEMAS
 
 KNOWN_TYPES = tuple(range(8))
+#: JSON as its standard has it.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+HEADER = ("header struct<packetId:bigint,sessionUID:decimal(20,0),frameIdentifier:bigint,"
+          "sessionTime:double,playerCarIndex:bigint>")
+HEADER_TEXT = "header struct<packetId:string,sessionUID:string>"
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -46,34 +54,48 @@ def envelopes(raw: DataFrame) -> DataFrame:
     and ``player_car_index``; null where absent or unreadable.
     """
     text = F.col("packet_encoded")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    items = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
     first = F.get(items, 0)
     complete = (
-        text.isNotNull()
-        & (F.size(items) == 1)
+        (F.size(items) == 2)
         & F.schema_of_variant(first).startswith("OBJECT")
-        & F.rtrim(text).endswith("}")
+        & (F.try_variant_get(F.get(items, 1), "$", "bigint") == seal)
     )
     df = raw.withColumn("payload", F.when(complete, first))
+    texts = F.from_json(wrapped, "array<string>", STRICT)
+    repeated = (F.col("payload").isNull() & (F.size(texts) == 2) & F.get(texts, 0).startswith("{")
+                & (F.get(texts, 1) == seal.cast("string")))
+    df = df.withColumn("_again", F.when(repeated, F.struct(
+        F.from_json(text, HEADER_TEXT, STRICT)["header"].alias("text"),
+        F.from_json(text, HEADER, STRICT)["header"].alias("value"))))
+    again = F.col("_again.value")
+
+    def field(name: str, kind: str) -> Column:
+        return F.when(F.col("_again").isNull(), F.try_variant_get("payload", f"$.header.{name}", kind)).otherwise(
+            again[name].cast(kind))
+
     pid_v = F.try_variant_get("payload", "$.header.packetId", "variant")
     uid_v = F.try_variant_get("payload", "$.header.sessionUID", "variant")
-    pid = F.when(_is_integral(pid_v), F.try_variant_get(pid_v, "$", "bigint"))
-    uid = F.try_variant_get(uid_v, "$", "decimal(20,0)").cast("string")
+    pid = F.when(F.col("_again").isNotNull(), again["packetId"]).when(
+        _is_integral(pid_v), F.try_variant_get(pid_v, "$", "bigint"))
+    named = F.when(F.col("_again").isNull(), ~_missing(pid_v) & ~_missing(uid_v)).otherwise(
+        F.col("_again.text.packetId").isNotNull() & F.col("_again.text.sessionUID").isNotNull())
     reason = (
-        F.when(F.col("payload").isNull(), F.lit("unparsable"))
-        .when(_missing(pid_v) | _missing(uid_v), F.lit("no_header"))
+        F.when(F.col("payload").isNull() & F.col("_again").isNull(), F.lit("unparsable"))
+        .when(~named, F.lit("no_header"))
         .when(~F.coalesce(pid.isin(*KNOWN_TYPES), F.lit(False)), F.lit("unknown_type"))
     )
     return (
         df.withColumn("packet_id", pid)
-        .withColumn("session_uid", uid)
-        .withColumn("frame_id", F.try_variant_get("payload", "$.header.frameIdentifier", "bigint"))
-        .withColumn("session_time", F.try_variant_get("payload", "$.header.sessionTime", "double"))
-        .withColumn("player_car_index",
-                    F.try_variant_get("payload", "$.header.playerCarIndex", "bigint"))
+        .withColumn("session_uid", field("sessionUID", "decimal(20,0)").cast("string"))
+        .withColumn("frame_id", field("frameIdentifier", "bigint"))
+        .withColumn("session_time", field("sessionTime", "double"))
+        .withColumn("player_car_index", field("playerCarIndex", "bigint"))
         .withColumn("reason", reason)
         .withColumn("loadable", F.col("reason").isNull())
+        .drop("_again")
     )
 
 
@@ -92,6 +114,12 @@ def quarantine(raw: DataFrame) -> DataFrame:
         "ingest_seq", "capture_id", "publish_time", "reason", "packet_encoded")
 
 
+def of_type(raw: DataFrame, packet_id: int) -> DataFrame:
+    """Records that are valid JSON objects of one packet type, with or without a session id."""
+    return envelopes(raw).where((F.col("reason").isNull() | (F.col("reason") == "no_header"))
+                                & (F.col("packet_id") == packet_id))
+
+
 def loadable(raw: DataFrame) -> DataFrame:
     """Records passed on to conversion (the complement of :func:`quarantine`)."""
     return envelopes(raw).where("loadable")

@@ -35,6 +35,22 @@ PAYLOADS = [
     (11, None, "unparsable"),
 ]
 
+# More made-up payloads around what counts as one complete JSON object.
+HEAD = '"header":{"packetId":3,"sessionUID":5,"frameIdentifier":7,"sessionTime":1.5,"playerCarIndex":2}'
+EDGES = [
+    (1, " \n{" + HEAD + "}\t\r\n", None),
+    (2, "{" + HEAD + "}] junk }", "unparsable"),
+    (3, "{" + HEAD + "},{}", "unparsable"),
+    (4, "{" + HEAD + "},1]", "unparsable"),
+    (5, "{" + HEAD + '} {"a":1}', "unparsable"),
+    (6, "{" + HEAD + ',"a":1,"a":2}', None),
+    (7, '{"header":{"packetId":9,"packetId":3,"sessionUID":5}}', None),
+    (8, '{"header":{"packetId":"3","packetId":"3","sessionUID":5}}', "unknown_type"),
+    (9, '{"header":{"packetId":3},"b":1,"b":1}', "no_header"),
+    (10, "{'header':{},'header':{}}", "unparsable"),
+    (11, '{"a":NaN,"a":1}', "unparsable"),
+]
+
 
 def raw_df(spark, rows):
     return spark.createDataFrame([(seq, "cap", T0, text) for seq, text, _ in rows],
@@ -46,6 +62,15 @@ def test_quarantine_reasons(spark):
     assert got == {seq: reason for seq, _, reason in PAYLOADS if reason}
 
 
+def test_one_complete_object(spark):
+    rows = rawsrc.envelopes(raw_df(spark, EDGES)).collect()
+    assert {r.ingest_seq: r.reason for r in rows} == {seq: reason for seq, _, reason in EDGES}
+    for r in rows:
+        if r.ingest_seq in (1, 6):
+            assert (r.packet_id, r.session_uid, r.frame_id, r.session_time, r.player_car_index) == (3, "5", 7, 1.5, 2)
+    assert {r.ingest_seq for r in rawsrc.of_type(raw_df(spark, EDGES), 3).collect()} == {1, 6, 7, 9}
+
+
 def test_route_writes_unsigned_ids_as_decimal_text(spark):
     rows = {r.ingest_seq: r for r in rawsrc.route(raw_df(spark, PAYLOADS)).collect()}
     assert rows[1].session_uid == "18446744073709551615"
@@ -89,6 +114,19 @@ def test_global_position_and_groups(spark):
         assert all(r.position == ks.index(r.k) + 1 for r in grouped if r.g == g)
 
 
+def test_global_position_is_complete_for_many_wide_rows(spark):
+    n = 100_000
+    df = spark.range(n).select(F.xxhash64("id").alias("k"), "id", (F.col("id") % 3).alias("g"),
+                               F.repeat(F.sha2(F.col("id").cast("string"), 256), F.lit(4)).alias("wide"))
+    ranked = global_position(df, [F.col("k").desc(), F.col("id")])
+    rows = ranked.select("position", "k").orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, n + 1))
+    assert all(a.k >= b.k for a, b in zip(rows, rows[1:]))
+    grouped = global_position(df, [F.col("k")], groups=["g"]).groupBy("g").agg(
+        F.count("*").alias("n"), F.count_distinct("position").alias("d"), F.max("position").alias("top")).collect()
+    assert len(grouped) == 3 and all(r.n == r.d == r.top for r in grouped)
+
+
 def test_archive_survives_restart_without_loss_or_repeats(spark):
     work = tempfile.mkdtemp(prefix="archive-test-")
     src = os.path.join(work, "in")
