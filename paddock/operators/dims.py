@@ -50,7 +50,3 @@ def attach_label(df: DataFrame, code_labels: DataFrame, kind: str, id_col: str,
 
 def nationality_table(nationalities: DataFrame) -> DataFrame:
     return F.broadcast(nationalities)
-
-
-def code_text(c: Column) -> Column:
-    return c.cast("string")

@@ -56,14 +56,6 @@ def first_session_type(session_packets: DataFrame) -> DataFrame:
     )
 
 
-def last_session_packet(session_packets: DataFrame, *fields: str) -> DataFrame:
-    """``(session_uid, fields...)`` taken from each session's last session packet."""
-    last = F.max_by(F.struct(*[F.col(f) for f in fields]), order_key()).alias("_last")
-    return session_packets.groupBy("session_uid").agg(last).select(
-        "session_uid", *[F.col("_last")[f].alias(f) for f in fields]
-    )
-
-
 def with_session_type(packets: DataFrame, session_packets: DataFrame) -> DataFrame:
     """Attach the type of the session's first session packet (null when none)."""
     return packets.join(first_session_type(session_packets), "session_uid", "left")
@@ -147,19 +139,39 @@ def lap_samples_full(lap_packets: DataFrame, session_packets: DataFrame,
     return explode_slots(packets, hdr + ["session_type"], fields)
 
 
+def named_wheels(x: Column, dtype: T.StructType) -> list[Column]:
+    """The fields of ``x``, lists of four wheel values as structs (``tyres_wear.rl`` ...)."""
+    wheel = [f.name for f in dtype.fields if isinstance(f.dataType, T.ArrayType)
+             and isinstance(f.dataType.elementType, (T.LongType, T.DoubleType))]
+    return [(wheels_struct(x[n]) if n in wheel else x[n]).alias(n) for n in dtype.fieldNames()]
+
+
 def car_status_slots(car_status_packets: DataFrame) -> Column:
-    """Cleaned car-status slots with named wheel structs (``tyres_wear.rl`` ...)."""
+    """Cleaned slots of car status or other packets, with named wheels."""
     cars, indexed = _indexed_cars(car_status_packets)
     cars = null_non_finite(cars, T.ArrayType(indexed))
-    wheels = [f.name for f in indexed.fields
-              if f.name in ("tyres_wear", "tyres_damage") and isinstance(f.dataType, T.ArrayType)]
-    return F.transform(
-        cars,
-        lambda c: F.struct(
-            *[(wheels_struct(c[f.name]) if f.name in wheels else c[f.name]).alias(f.name)
-              for f in indexed.fields]
-        ),
-    )
+    return F.transform(cars, lambda c: F.struct(*named_wheels(c, indexed)))
+
+
+def clean_packets(packets: DataFrame, packet_id: int, session_types: DataFrame) -> DataFrame:
+    """Packets of one type as the full tier stores them; cleaned ones stay as they are.
+
+    Car slots are cleaned and reduced to the first one in time trials, marshal
+    zones lose their empty entries, wheels get names, and non-finite numbers
+    become null.  ``session_types`` come from :func:`first_session_type`.
+    """
+    if "cars" in packets.columns:
+        packets = packets.join(session_types, "session_uid", "left")
+        packets = packets.withColumn("cars", car_status_slots(packets))
+        packets = packets.withColumn("cars", first_slot_when(F.col("cars"), F.col("session_type") == TIME_TRIAL))
+        packets = packets.drop("session_type")
+    elif packet_id == 1:
+        return packets.withColumn("marshal_zones", clean_zones(packets))
+    player = [f.name for f in packets.schema.fields if f.name != "cars" and isinstance(f.dataType, (T.ArrayType, T.DoubleType))]
+    finite = {n: null_non_finite(F.col(n), packets.schema[n].dataType) for n in player}
+    packets = packets.withColumns(finite) if finite else packets
+    wheels = [n for n in player if isinstance(packets.schema[n].dataType, T.ArrayType)]
+    return packets.withColumns({n: wheels_struct(F.col(n)) for n in wheels}) if wheels else packets
 
 
 def participant_slots(participant_packets: DataFrame) -> Column:

@@ -79,6 +79,13 @@ def thin_lap_samples(samples: DataFrame) -> DataFrame:
     )
 
 
+def kept_packets(samples: DataFrame) -> DataFrame:
+    """Keys ``(session_uid, ingest_seq)`` of the packets in which some car ends or starts a run."""
+    marked = mark_runs(dedupe_samples(samples))
+    return marked.where(F.col("lap_end") | F.col("pit_first") | F.col("pit_last")).select(
+        "session_uid", "ingest_seq").distinct()
+
+
 def downsample_per_second(packets: DataFrame) -> DataFrame:
     """First packet of each rounded session second per session, with ``second``.
 

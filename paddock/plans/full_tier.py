@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import thinning
 from paddock.operators.ordering import drop_exact_repeats, ordered
-from paddock.operators.packets import LAP_FIELDS, car_status_slots, clean_zones
+from paddock.operators.packets import LAP_FIELDS, car_status_slots, clean_zones, lap_samples_full
 from paddock.plans import tiers
 from paddock.sources.tables import Tables
 
@@ -80,7 +80,9 @@ def pit_run_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def thin_lap_packets(spark: SparkSession, root: str) -> DataFrame:
     """Samples of the lap packets kept for serving, with the selecting samples flagged."""
-    return tiers.thinned_lap_samples(Tables(spark, root), ["current_lap_num", "pit_status"]).select(
+    t = Tables(spark, root)
+    samples = lap_samples_full(t.lap_packets, t.session_packets, ["current_lap_num", "pit_status"])
+    return thinning.thin_lap_samples(samples).select(
         "ingest_seq", "car_idx", "session_uid", "frame_id", "session_time",
         "current_lap_num", "pit_status", "selected")
 

@@ -13,9 +13,9 @@ its captures.
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +24,26 @@ from pyspark.sql import types as T
 from paddock import schemas
 from paddock.operators.dims import CODE_KINDS, normalised_labels
 from paddock.operators.ordering import drop_exact_repeats
-from paddock.operators.packets import (
-    car_status_slots,
-    clean_cars,
-    clean_zones,
-    first_session_type,
-)
+from paddock.operators.packets import clean_packets, first_session_type
 from paddock.plans import tiers
-from paddock.plans.statistics import STATISTICS_COLUMNS, statistics_of
+from paddock.plans.statistics import statistics_of
 from paddock.sources import raw as rawsrc
 from paddock.sources.inventory import field_inventory
-from paddock.sources.storage import exists, job_folder, write_if_absent, write_partitions
+from paddock.schemas import ORDER_COLUMNS
+from paddock.sources.storage import (
+    exists,
+    job_folder,
+    materialized,
+    read_captures,
+    replace_captures,
+    write_if_absent,
+    write_partitions,
+)
 from paddock.sources.tables import Tables
 
 S = "session_uid"
 PARSED = schemas.PARSED_TABLES
+CONVERTED = schemas.CONVERTED_TABLES
 
 
 # --- raw record jobs ----------------------------------------------------------
@@ -74,43 +79,34 @@ def parse_participant_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 # --- conversion ---------------------------------------------------------------
 
-def convert_records(records: DataFrame, load_time: Column | None = None) -> dict[int, DataFrame]:
+def convert_records(records: DataFrame, load_time: Column | None = None,
+                    earlier: DataFrame | None = None) -> dict[int, DataFrame]:
     """Loadable raw records to cleaned packet tables, keyed by packet id.
 
     Exact repeats are removed; the time-trial trim uses the first session
-    packet of each session among the same records.
+    packet of each session among the same records and the ``earlier`` stored
+    session packets of sessions that go on.
     """
-    recs = drop_exact_repeats(records)
-    parsed = {pid: rawsrc.parse_packets(recs, pid, load_time) for pid in PARSED}
-    types = first_session_type(parsed[1])
-    out = {}
-    for pid, df in parsed.items():
-        if pid in (2, 4, 7):
-            df = clean_cars(df.join(types, S, "left")).drop("session_type")
-            if pid == 7:
-                df = df.withColumn("cars", car_status_slots(df))
-        elif pid == 1:
-            df = df.withColumn("marshal_zones", clean_zones(df))
-        elif pid == 3:
-            df = df.withColumn("lap_time", F.when(
-                ~F.isnan("lap_time") & (F.abs("lap_time") != F.lit(float("inf"))), F.col("lap_time")))
-        out[pid] = df
-    return out
-
-
-def cleaned_schema(spark: SparkSession, packet_id: int) -> T.StructType:
+    recs = drop_exact_repeats(records.drop("payload"))
+    parsed = {pid: rawsrc.parse_packets(recs, pid, load_time) for pid in CONVERTED}
+    kinds = [S, "session_type", *ORDER_COLUMNS]
+    firsts = parsed[1].select(kinds)
+    if earlier is not None:
+        firsts = firsts.union(earlier.select(kinds))
+    types = first_session_type(firsts)
+    return {pid: clean_packets(df, pid, types) for pid, df in parsed.items()}
+
+
+@cache
+def cleaned_schema(packet_id: int) -> T.StructType:
     """Schema of the cleaned table of a packet type, derived from the cleaning itself."""
-    empty = spark.createDataFrame([], schemas.RAW_PACKETS).withColumn(
-        "packet_id", F.lit(packet_id).cast("bigint")).withColumn(
-        "session_uid", F.lit(None).cast("string")).withColumn(
-        "frame_id", F.lit(None).cast("bigint")).withColumn(
-        "session_time", F.lit(None).cast("double")).withColumn(
-        "player_car_index", F.lit(None).cast("bigint"))
-    return convert_records(empty)[packet_id].schema
+    spark = SparkSession.getActiveSession()
+    types = first_session_type(spark.createDataFrame([], schemas.SESSION_PACKETS))
+    return clean_packets(spark.createDataFrame([], schemas.TABLE_SCHEMAS[CONVERTED[packet_id]]), packet_id, types).schema
 
 
 class StoredTables(Tables):
-    """The cleaned tables written by the conversion, read with their schemas."""
+    """Cleaned tables that a job stored, read with their schemas; ``sessions`` restricts them."""
 
     def __init__(self, spark: SparkSession, folder: str, sessions: DataFrame | None = None):
         super().__init__(spark, folder)
@@ -119,24 +115,22 @@ class StoredTables(Tables):
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        ids = {v: k for k, v in PARSED.items()}
+        ids = {v: k for k, v in CONVERTED.items()}
         if name not in ids:
             return super().__getattr__(name)
-        path = os.path.join(self.root, name)
-        schema = cleaned_schema(self.spark, ids[name])
-        if not exists(self.spark, path):
-            df = self.spark.createDataFrame([], schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(path)
-        if self._sessions is not None:
-            df = df.join(self._sessions, S, "left_semi")
-        return df
+        df = read_captures(self.spark, os.path.join(self.root, name), cleaned_schema(ids[name]))
+        return df if self._sessions is None else df.join(self._sessions, S, "left_semi")
 
 
 def load_tables(tables: dict[int, DataFrame], folder: str) -> None:
     """Write each packet type to ``folder/<table>``, replacing the captures written."""
     for pid, df in tables.items():
-        write_partitions(df, os.path.join(folder, PARSED[pid]), ["capture_id"])
+        write_partitions(df, os.path.join(folder, CONVERTED[pid]), ["capture_id"])
+
+
+def parsed_once(records: DataFrame) -> DataFrame:
+    """Routed records, stored, so that every packet table reads them without parsing again."""
+    return materialized(drop_exact_repeats(records.drop("payload")))
 
 
 def conversion_summary(tables: dict[int, DataFrame]) -> DataFrame:
@@ -157,9 +151,9 @@ def convert_raw_captures(spark: SparkSession, root: str) -> DataFrame:
     """Convert every raw capture into cleaned, stored packet tables; summarise what loaded."""
     folder = job_folder(spark, root, "converted")
     records = rawsrc.loadable(Tables(spark, root).raw_packets)
-    load_tables(convert_records(records), folder)
+    load_tables(convert_records(parsed_once(records)), folder)
     stored = StoredTables(spark, folder)
-    return conversion_summary({pid: getattr(stored, PARSED[pid]) for pid in PARSED})
+    return conversion_summary({pid: getattr(stored, name) for pid, name in CONVERTED.items()})
 
 
 def pending_captures_of(t: Tables, converted_ids: DataFrame | None = None) -> DataFrame:
@@ -187,17 +181,8 @@ def clean_parsed(t: Tables, load_time: Column | None = None) -> dict[int, DataFr
     """The five parsed tables cleaned as the conversion cleans, repeats removed."""
     stamp = load_time if load_time is not None else F.current_timestamp()
     types = first_session_type(t.session_packets)
-    out = {}
-    for pid, name in PARSED.items():
-        df = drop_exact_repeats(getattr(t, name)).withColumn("insert_time", stamp)
-        if pid in (2, 4, 7):
-            df = clean_cars(df.join(types, S, "left")).drop("session_type")
-            if pid == 7:
-                df = df.withColumn("cars", car_status_slots(df))
-        elif pid == 1:
-            df = df.withColumn("marshal_zones", clean_zones(df))
-        out[pid] = df
-    return out
+    return {pid: clean_packets(drop_exact_repeats(getattr(t, name)).withColumn("insert_time", stamp), pid, types)
+            for pid, name in PARSED.items()}
 
 
 def load_packet_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -236,14 +221,11 @@ def write_clean_batches(spark: SparkSession, root: str) -> DataFrame:
 def packet_batches(spark: SparkSession, root: str) -> DataFrame:
     """Packets per type and session, with publish and frame ranges."""
     t = Tables(spark, root)
-    parts = [drop_exact_repeats(getattr(t, name)).select(
-        F.lit(pid).cast("bigint").alias("packet_id"), S, "publish_time", "frame_id")
-        for pid, name in PARSED.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    union = reduce(DataFrame.unionByName, [getattr(t, name).select(
+        F.lit(pid).cast("bigint").alias("packet_id"), S, "ingest_seq", "publish_time", "frame_id")
+        for pid, name in PARSED.items()])
     return union.groupBy("packet_id", S).agg(
-        F.count(F.lit(1)).alias("packets"), F.min("publish_time").alias("first_publish"),
+        F.count_distinct("ingest_seq").alias("packets"), F.min("publish_time").alias("first_publish"),
         F.max("publish_time").alias("last_publish"), F.min("frame_id").alias("first_frame"),
         F.max("frame_id").alias("last_frame"))
 
@@ -269,7 +251,7 @@ def schema_registry(spark: SparkSession, root: str) -> DataFrame:
     """Store one declared payload schema per packet type; read it back keyed by packet id.
 
     The registry is a JSON table ``(packet_id, table_name, schema_json)``;
-    :func:`registered_schema` turns a row back into a ``StructType``.
+    ``StructType.fromJson`` turns the text of a row back into a schema.
     """
     folder = job_folder(spark, root, "schema_registry")
     rows = [(pid, schemas.PACKET_TYPES[pid], payload.json())
@@ -284,57 +266,72 @@ def schema_registry(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
 
 
-def registered_schema(schema_json: str) -> T.StructType:
-    return T.StructType.fromJson(json.loads(schema_json))
-
-
 # --- serving tier and statistics stores ------------------------------------------
 
 def serving_tables(t: Tables) -> dict[str, DataFrame]:
-    """The thinned tables, each at packet level with its capture."""
-    lap_keep = tiers.thinned_lap_samples(t, ["current_lap_num", "pit_status"]).select(
-        S, "ingest_seq").distinct()
-    lap = drop_exact_repeats(t.lap_packets).join(lap_keep, [S, "ingest_seq"], "left_semi")
-    status = tiers.downsampled_car_status(t).drop("second")
-    session = tiers.incident_session_packets(t).drop("zones_clean", "distinct_flags", "is_last")
-    part = tiers.latest_participant_packets(t)
-    events = tiers.event_packets(t)
-    return {"lap_packets": lap, "car_status_packets": status, "session_packets": session,
-            "participant_packets": part, "event_packets": events}
+    """The thinned tables, cleaned, each at packet level with its capture."""
+    lap_keep = tiers.kept_lap_packets(t)
+    thin = {
+        1: tiers.incident_session_packets(t).drop("zones_clean", "distinct_flags", "is_last"),
+        2: drop_exact_repeats(t.lap_packets.join(lap_keep, [S, "ingest_seq"], "left_semi")),
+        3: tiers.event_packets(t),
+        4: tiers.latest_participant_packets(t),
+        7: tiers.downsampled_car_status(t).drop("second"),
+    }
+    types = first_session_type(t.session_packets)
+    return {PARSED[pid]: clean_packets(df, pid, types) for pid, df in thin.items()}
+
+
+def store_serving(tables: dict[str, DataFrame], folder: str, captures: DataFrame) -> None:
+    """Write the thinned tables so that each of ``captures`` holds these rows only."""
+    for name, df in tables.items():
+        replace_captures(df, os.path.join(folder, name), captures)
+
+
+def captures_of(t: Tables) -> DataFrame:
+    """Every capture of the parsed tables."""
+    return reduce(DataFrame.union, [getattr(t, name).select("capture_id") for name in PARSED.values()]).distinct()
+
+
+def stored_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures that ``folder`` has partitions of."""
+    if not exists(spark, folder):
+        return spark.createDataFrame([], "capture_id string")
+    return spark.read.schema("session_uid string, capture_id string").parquet(folder).select("capture_id").distinct()
+
+
+def build_serving(spark: SparkSession, t: Tables, folder: str) -> StoredTables:
+    """Store the whole serving tier of ``t``; captures that ``t`` no longer has are emptied."""
+    old = [stored_captures(spark, os.path.join(folder, name)) for name in PARSED.values()]
+    store_serving(serving_tables(t), folder, materialized(reduce(DataFrame.union, old, captures_of(t)).distinct()))
+    return StoredTables(spark, folder)
 
 
 def serving_tier(spark: SparkSession, root: str) -> DataFrame:
     """Write the thinned tier by capture; report total and kept packets per session and type."""
-    folder = job_folder(spark, root, "serving")
     t = Tables(spark, root)
-    for name, df in serving_tables(t).items():
-        write_partitions(df, os.path.join(folder, name), ["capture_id"])
-    ids = {v: k for k, v in PARSED.items()}
+    stored = build_serving(spark, t, job_folder(spark, root, "serving"))
     parts = []
-    for name in PARSED.values():
-        total = drop_exact_repeats(getattr(t, name)).groupBy(S).agg(
-            F.count(F.lit(1)).alias("total"))
-        kept = spark.read.parquet(os.path.join(folder, name)).groupBy(S).agg(
-            F.count(F.lit(1)).alias("kept"))
+    for pid, name in PARSED.items():
+        total = getattr(t, name).groupBy(S).agg(F.count_distinct("ingest_seq").alias("total"))
+        kept = getattr(stored, name).groupBy(S).agg(F.count(F.lit(1)).alias("kept"))
         parts.append(total.join(kept, S, "left").select(
-            F.lit(ids[name]).cast("bigint").alias("packet_id"), S, "total",
+            F.lit(pid).cast("bigint").alias("packet_id"), S, "total",
             F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
-def store_statistics(stats: DataFrame, folder: str, load_time: Column | None = None) -> None:
-    stamp = load_time if load_time is not None else F.current_timestamp()
-    write_partitions(stats.withColumn("insert_time", stamp), folder, ["capture_id"])
+def store_statistics(stats: DataFrame, folder: str, captures: DataFrame) -> None:
+    """Write statistics rows so that each of ``captures`` holds these rows only."""
+    replace_captures(stats.withColumn("insert_time", F.current_timestamp()), folder, captures)
 
 
 def session_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Build and store one statistics row per session, replacing a rerun capture's rows."""
-    folder = job_folder(spark, root, "statistics")
-    store_statistics(statistics_of(Tables(spark, root)), folder)
-    return spark.read.parquet(folder).select(*STATISTICS_COLUMNS)
+    folder, t = job_folder(spark, root, "statistics"), Tables(spark, root)
+    stats = statistics_of(t)
+    store_statistics(stats, folder, materialized(captures_of(t).union(stored_captures(spark, folder))))
+    return read_captures(spark, folder, stats.schema)
 
 
 # --- incremental processing ---------------------------------------------------------
@@ -347,28 +344,38 @@ def process_captures(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
 
     State lives in ``folder``: ``full/`` (cleaned tables), ``serving/``,
     ``statistics/``, ``converted/`` (the commit log of captures) and
-    ``runs/`` (one report per run).  The commit log is written last; a run
-    stopped before it redoes its captures, and every write replaces whole
-    capture partitions, so no row is stored twice.
+    ``runs/`` (one report per run).
+
+    A session may go on in a later capture.  So the serving tier and the
+    statistics are rebuilt for every stored capture that a new session
+    appears in, from all packets of all sessions in those captures, and each
+    capture is replaced whole.  The commit log is written last: a run stopped
+    before it redoes its captures and ends with the same tables.
     """
     full, log = os.path.join(folder, "full"), os.path.join(folder, "converted")
     done = spark.read.schema("capture_id string").parquet(log) if exists(spark, log) else None
-    pending = pending_captures_of(t, done).select("capture_id")
-    records = rawsrc.loadable(t.raw_packets).join(pending, "capture_id", "left_semi")
-    load_tables(convert_records(records), full)
-    touched = records.select(S).distinct()
-    stored = StoredTables(spark, full, sessions=touched)
-    for name, df in serving_tables(stored).items():
-        write_partitions(df, os.path.join(folder, "serving", name), ["capture_id"])
-    store_statistics(statistics_of(stored), os.path.join(folder, "statistics"))
-    report = records.groupBy("capture_id").agg(F.count_distinct(S).alias("sessions"))
-    with_stats = records.where(F.col("packet_id") == 1).groupBy("capture_id").agg(
-        F.count_distinct(S).alias("statistics_rows"))
-    report = report.join(with_stats, "capture_id", "left").select(
-        "capture_id", F.col("sessions").cast("bigint"),
-        F.coalesce("statistics_rows", F.lit(0)).cast("bigint").alias("statistics_rows"))
+    pending = materialized(pending_captures_of(t, done).select("capture_id"))
+    records = parsed_once(rawsrc.loadable(t.raw_packets).join(pending, "capture_id", "left_semi"))
+    new = records.select(S).distinct()
+
+    earlier = StoredTables(spark, full, new).session_packets.join(pending, "capture_id", "left_anti")
+    load_tables(convert_records(records, earlier=materialized(earlier.select(S, "session_type", *ORDER_COLUMNS))), full)
+    stored = StoredTables(spark, full)
+    places = materialized(reduce(DataFrame.union, [getattr(stored, n).select("capture_id", S) for n in PARSED.values()]).distinct())
+    captures = materialized(places.join(new, S, "left_semi").select("capture_id").distinct())
+    affected = StoredTables(spark, full, materialized(places.join(captures, "capture_id", "left_semi").select(S).distinct()))
+
+    def within(df: DataFrame) -> DataFrame:
+        return df.join(captures, "capture_id", "left_semi")
+
+    store_serving({n: within(df) for n, df in serving_tables(affected).items()}, os.path.join(folder, "serving"), captures)
+    store_statistics(within(statistics_of(affected)), os.path.join(folder, "statistics"), captures)
+
+    counts = records.groupBy("capture_id").agg(
+        F.count_distinct(S).alias("sessions"), F.count_distinct(F.when(F.col("packet_id") == 1, F.col(S))).alias("statistics_rows"))
+    report = pending.join(counts, "capture_id", "left").na.fill(0)
     run = os.path.join(folder, "runs", uuid.uuid4().hex)
-    report.write.mode("overwrite").parquet(run)
+    report.write.parquet(run)
     report = spark.read.schema(RUN_SCHEMA).parquet(run)
     write_partitions(report.select("capture_id", F.current_timestamp().alias("converted_at")),
                      log, ["capture_id"])

@@ -59,10 +59,6 @@ def session_titles(spark: SparkSession, root: str) -> DataFrame:
                         labels.session_category("session_type").alias("category"))
 
 
-def session_statistics_rows(spark: SparkSession, root: str) -> DataFrame:
-    return statistics_of(Tables(spark, root))
-
-
 def career_totals(spark: SparkSession, root: str) -> DataFrame:
     """Totals over all sessions: count, wins, fastest laps, time, distance, datapoints."""
     st = statistics_of(Tables(spark, root))

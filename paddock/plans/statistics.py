@@ -158,11 +158,9 @@ def player_profile(spark: SparkSession, root: str) -> DataFrame:
 def datapoint_count_of(t: Tables, samples: DataFrame | None = None,
                        incidents: DataFrame | None = None) -> DataFrame:
     """Serving-tier packets per session across all packet types."""
-    if samples is None:
-        samples = tiers.thinned_lap_samples(t, ["current_lap_num", "pit_status"])
+    lap = tiers.kept_lap_packets(t) if samples is None else samples.select(S, "ingest_seq")
     if incidents is None:
         incidents = tiers.incident_session_packets(t)
-    lap = samples.select(S, "ingest_seq")
     parts = [
         lap.groupBy(S).agg(F.count_distinct("ingest_seq").alias("n")),
         tiers.downsampled_car_status(t).groupBy(S).agg(F.count(F.lit(1)).alias("n")),
@@ -214,9 +212,3 @@ def statistics_of(t: Tables, incidents: DataFrame | None = None) -> DataFrame:
         .join(datapoint_count_of(t, samples, incidents), S, "left")
     )
     return out.select(*STATISTICS_COLUMNS)
-
-
-def session_statistics_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The statistics rows, computed without storing them."""
-    return statistics_of(Tables(spark, root))
-

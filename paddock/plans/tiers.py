@@ -23,19 +23,26 @@ from paddock.operators.packets import (
 )
 from paddock.sources.tables import Tables
 
-SAMPLE_HEADER = ["ingest_seq", "session_uid", "frame_id", "session_time", "player_car_index"]
-
-
 def clean_lap_samples(t: Tables, fields: list[str] | None = None) -> DataFrame:
     """Full-tier lap samples: one row per (ingest_seq, car_idx), repeats removed."""
     samples = lap_samples_full(t.lap_packets, t.session_packets, fields)
     return thinning.dedupe_samples(samples)
 
 
+def kept_lap_packets(t: Tables) -> DataFrame:
+    """``(session_uid, ingest_seq)`` of the serving tier's lap packets, found on two narrow fields."""
+    samples = lap_samples_full(t.lap_packets, t.session_packets, ["current_lap_num", "pit_status"])
+    return thinning.kept_packets(samples)
+
+
 def thinned_lap_samples(t: Tables, fields: list[str] | None = None) -> DataFrame:
-    """Samples of the serving tier's lap packets, with the ``selected`` flag."""
-    samples = lap_samples_full(t.lap_packets, t.session_packets, fields)
-    return thinning.thin_lap_samples(samples)
+    """Samples of the serving tier's lap packets.
+
+    The packets to keep are found first; only they are read and exploded
+    with all ``fields``.
+    """
+    packets = t.lap_packets.join(kept_lap_packets(t), ["session_uid", "ingest_seq"], "left_semi")
+    return lap_samples_full(drop_exact_repeats(packets), t.session_packets, fields)
 
 
 REPORT_FIELDS = ["current_lap_num", "sector", "pit_status", "penalties", "car_position",

@@ -7,8 +7,11 @@ digit-only partition values would become numbers).
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import types as T
 
+from paddock.sources.binary import LAYOUTS_2019
+
 L = T.LongType()
 D = T.DoubleType()
 S = T.StringType()
@@ -35,6 +38,13 @@ PARSED_TABLES = {
     7: "car_status_packets",
 }
 
+# All types that raw records are converted to, by packet id.
+CONVERTED_TABLES = PARSED_TABLES | {
+    0: "motion_packets",
+    5: "car_setup_packets",
+    6: "car_telemetry_packets",
+}
+
 # Sort key of a session's packets: game frame, then game clock, then source
 # offset, which breaks ties between packets of one frame and redeliveries.
 ORDER_COLUMNS = ("frame_id", "session_time", "ingest_seq")
@@ -252,20 +262,29 @@ PAYLOAD_CAR_LISTS = {
     7: "carStatusData",
 }
 
-# Fields holding four wheel values, in the order rear left, rear right,
-# front left, front right.
-WHEEL_FIELDS = (
-    "suspensionPosition",
-    "suspensionVelocity",
-    "suspensionAcceleration",
-    "wheelSpeed",
-    "wheelSlip",
-    "brakesTemperature",
-    "tyresSurfaceTemperature",
-    "tyresInnerTemperature",
-    "tyresPressure",
-    "surfaceType",
-    "tyresWear",
-    "tyresDamage",
-)
-WHEEL_NAMES = ("RL", "RR", "FL", "FR")
+
+def camel(name: str) -> str:
+    """snake_case to the game's camelCase."""
+    first, *rest = name.split("_")
+    return first + "".join("RPM" if part == "rpm" else part.capitalize() for part in rest)
+
+
+def _fields(record: np.dtype, rename=str) -> list[T.StructField]:
+    """The fields of a binary record; four wheel values are a list."""
+    out = []
+    for name in record.names or ():
+        kind = D if record.fields[name][0].base.kind == "f" else L
+        out.append(T.StructField(rename(name), T.ArrayType(kind) if record.fields[name][0].shape else kind))
+    return out
+
+
+# Motion, setup and telemetry packets have the same fields in both formats.
+for _id in (0, 5, 6):
+    _layout = LAYOUTS_2019[_id]
+    PAYLOADS[_id] = T.StructType(
+        [T.StructField("header", PAYLOAD_HEADER),
+         T.StructField(PAYLOAD_CAR_LISTS[_id], T.ArrayType(T.StructType(_fields(_layout.car, camel))))]
+        + _fields(_layout.player, camel))
+    TABLE_SCHEMAS[CONVERTED_TABLES[_id]] = T.StructType(
+        HEADER_FIELDS + [T.StructField("cars", T.ArrayType(T.StructType(_fields(_layout.car))))]
+        + _fields(_layout.player))

@@ -20,13 +20,11 @@ the last of equal keys counting.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.schemas import PAYLOADS, TABLE_SCHEMAS
+from paddock.schemas import CONVERTED_TABLES, PAYLOAD_CAR_LISTS, PAYLOADS, TABLE_SCHEMAS, camel
 
 KNOWN_TYPES = tuple(range(8))
 #: JSON as its standard has it.
@@ -146,32 +144,22 @@ def ingest_report(raw: DataFrame) -> DataFrame:
 
 # --- typed parsing ------------------------------------------------------------
 
-def snake(name: str) -> str:
-    """camelCase to snake_case (``frameIdentifier`` -> ``frame_identifier``)."""
-    return re.sub(r"(?<=[a-z0-9])([A-Z])", r"_\1", name).lower()
-
-
 def _to_table_layout(parsed: Column, packet_id: int) -> list[Column]:
     """Payload struct columns in the parsed-table layout (snake_case, ``cars``)."""
-    schema = TABLE_SCHEMAS[{1: "session_packets", 2: "lap_packets", 3: "event_packets",
-                            4: "participant_packets", 7: "car_status_packets"}[packet_id]]
+    schema = TABLE_SCHEMAS[CONVERTED_TABLES[packet_id]]
     header = {"ingest_seq", "packet_id", "session_uid", "session_time", "frame_id",
               "player_car_index", "publish_time", "insert_time", "capture_id"}
-    payload = PAYLOADS[packet_id]
-    by_snake = {snake(f.name): f.name for f in payload.fields}
-    lists = {"lapData", "carStatusData", "participants"}
+    present = set(PAYLOADS[packet_id].fieldNames())
     out = []
     for field in schema.fields:
         if field.name in header:
             continue
         if field.name == "cars":
-            src = next(f.name for f in payload.fields if f.name in lists)
-            out.append(parsed[src].cast(field.dataType).alias("cars"))
+            out.append(parsed[PAYLOAD_CAR_LISTS[packet_id]].cast(field.dataType).alias("cars"))
         elif field.name == "marshal_zones":
             out.append(parsed["marshalZones"].cast(field.dataType).alias("marshal_zones"))
         else:
-            src = by_snake.get(field.name)
-            col = parsed[src] if src else F.lit(None)
+            col = parsed[camel(field.name)] if camel(field.name) in present else F.lit(None)
             out.append(col.cast(field.dataType).alias(field.name))
     return out
 

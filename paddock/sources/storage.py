@@ -17,6 +17,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,11 +68,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only those partitions.
 
-    Rows are sorted by the partition columns inside each task, without a
-    shuffle: a capture holding a large share of the rows is still written
-    by many tasks in parallel, each writing one file per partition it holds.
+    Rows are first dealt out by the partition columns.  The rebalance hint
+    lets Spark join small partitions and split large ones by their size, so a
+    small capture becomes one file and a large one is written by many tasks.
     """
-    (df.sortWithinPartitions(*partition_by)
+    (df.hint("rebalance", *partition_by)
+       .sortWithinPartitions(*partition_by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
@@ -79,6 +81,23 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
        .save(path))
 
 
+def replace_captures(df: DataFrame, path: str, captures: DataFrame) -> None:
+    """Write ``df`` by capture so that each of ``captures`` holds its rows and no older ones.
+
+    A partition is replaced only if something is written to it.  Each capture
+    therefore gets one row of nulls besides, which :func:`read_captures` skips.
+    """
+    marks = captures.select("capture_id").where("capture_id is not null").distinct()
+    write_partitions(df.unionByName(marks, allowMissingColumns=True), path, ["capture_id"])
+
+
+def read_captures(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows written by :func:`replace_captures`; an empty table if there are none yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where("session_uid is not null").select(schema.names)
+
+
 def write_if_absent(df: DataFrame, path: str) -> None:
     """Create a table at ``path`` only when nothing is there yet."""
     df.write.mode("ignore").parquet(path)
