@@ -153,7 +153,7 @@ def car_status_slots(car_status_packets: DataFrame) -> Column:
     return F.transform(cars, lambda c: F.struct(*named_wheels(c, indexed)))
 
 
-def clean_packets(packets: DataFrame, packet_id: int, session_types: DataFrame) -> DataFrame:
+def clean_packets(packets: DataFrame, packet_id: int, session_types: DataFrame, trim_time_trial: bool = True) -> DataFrame:
     """Packets of one type as the full tier stores them; cleaned ones stay as they are.
 
     Car slots are cleaned and reduced to the first one in time trials, marshal
@@ -161,10 +161,11 @@ def clean_packets(packets: DataFrame, packet_id: int, session_types: DataFrame)
     become null.  ``session_types`` come from :func:`first_session_type`.
     """
     if "cars" in packets.columns:
-        packets = packets.join(session_types, "session_uid", "left")
         packets = packets.withColumn("cars", car_status_slots(packets))
-        packets = packets.withColumn("cars", first_slot_when(F.col("cars"), F.col("session_type") == TIME_TRIAL))
-        packets = packets.drop("session_type")
+        if trim_time_trial:
+            packets = packets.join(session_types, "session_uid", "left")
+            packets = packets.withColumn("cars", first_slot_when(F.col("cars"), F.col("session_type") == TIME_TRIAL))
+            packets = packets.drop("session_type")
     elif packet_id == 1:
         return packets.withColumn("marshal_zones", clean_zones(packets))
     player = [f.name for f in packets.schema.fields if f.name != "cars" and isinstance(f.dataType, (T.ArrayType, T.DoubleType))]

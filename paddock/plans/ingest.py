@@ -269,7 +269,10 @@ def schema_registry(spark: SparkSession, root: str) -> DataFrame:
 # --- serving tier and statistics stores ------------------------------------------
 
 def serving_tables(t: Tables) -> dict[str, DataFrame]:
-    """The thinned tables, cleaned, each at packet level with its capture."""
+    """The thinned tables, cleaned, each at packet level with its capture.
+
+    Rosters stay whole, as reports list every participant of a time trial.
+    """
     lap_keep = tiers.kept_lap_packets(t)
     thin = {
         1: tiers.incident_session_packets(t).drop("zones_clean", "distinct_flags", "is_last"),
@@ -279,7 +282,7 @@ def serving_tables(t: Tables) -> dict[str, DataFrame]:
         7: tiers.downsampled_car_status(t).drop("second"),
     }
     types = first_session_type(t.session_packets)
-    return {PARSED[pid]: clean_packets(df, pid, types) for pid, df in thin.items()}
+    return {PARSED[pid]: clean_packets(df, pid, types, trim_time_trial=pid != 4) for pid, df in thin.items()}
 
 
 def store_serving(tables: dict[str, DataFrame], folder: str, captures: DataFrame) -> None:

@@ -1,8 +1,8 @@
 """Session reports: roster, fastest laps, classifications, stints and lap analysis.
 
-Everything reads the serving tier and covers every session at once; asking
-for one session is a filter on ``session_uid`` that Spark pushes through the
-windows, which are all partitioned by session.
+Everything reads the serving tier and covers every session at once.  Reports
+that readers ask for one session at a time are stored
+(:mod:`paddock.plans.stored`), where a filter on ``session_uid`` reaches the scan.
 """
 
 from __future__ import annotations
@@ -143,15 +143,23 @@ def classification_base(t: Tables, race: bool) -> tuple[DataFrame, DataFrame]:
     return with_gaps(out), samples
 
 
+def timed_classification_of(t: Tables) -> DataFrame:
+    out, _ = classification_base(t, race=False)
+    return out.select(*CLASSIFICATION_COLUMNS)
+
+
 def timed_classification(spark: SparkSession, root: str) -> DataFrame:
     """Result of non-race sessions ordered by fastest lap."""
-    out, _ = classification_base(Tables(spark, root), race=False)
-    return out.select(*CLASSIFICATION_COLUMNS)
+    return timed_classification_of(Tables(spark, root))
 
 
 def race_classification(spark: SparkSession, root: str) -> DataFrame:
     """Result of race sessions ordered by total time, with gap to the leader."""
-    out, samples = classification_base(Tables(spark, root), race=True)
+    return race_classification_of(Tables(spark, root))
+
+
+def race_classification_of(t: Tables) -> DataFrame:
+    out, samples = classification_base(t, race=True)
     totals = L.race_total_time(samples).select(*CAR, "total_time", "elapsed_time")
     out = out.join(totals, CAR, "left")
     w = Window.partitionBy(S)
@@ -168,8 +176,9 @@ def race_classification(spark: SparkSession, root: str) -> DataFrame:
 def penalties_vary(spark: SparkSession, root: str) -> DataFrame:
     """Per classified session, whether the cars' penalties differ (null is a value)."""
     t = Tables(spark, root)
-    rows = classification_base(t, race=False)[0].select(S, "penalty").unionByName(
-        classification_base(t, race=True)[0].select(S, "penalty"))
+    facts = session_facts_of(tiers.incident_session_packets(t)).select(S)
+    penalties = L.sector2_summary(tiers.lap_samples(t)).select(*CAR, "penalty")
+    rows = roster_of(t).select(*CAR).join(facts, S, "left_semi").join(penalties, CAR, "left")
     return rows.groupBy(S).agg(
         (F.count_distinct(F.struct("penalty")) > 1).alias("varies"))
 

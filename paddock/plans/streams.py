@@ -25,6 +25,14 @@ def archive_packet_stream(spark: SparkSession, root: str) -> DataFrame:
     return arch.read_archive(spark, os.path.join(folder, "data"))
 
 
+def archive_messages(messages: DataFrame, folder: str) -> DataFrame:
+    """Archive a broker's message stream below ``folder``; return all records archived there so far."""
+    archive = os.path.join(folder, "data")
+    arch.start_archive(arch.records_of_messages(messages), archive, os.path.join(folder, "checkpoint")).awaitTermination()
+    return arch.read_archive(messages.sparkSession, archive).drop("window_start").select(
+        "ingest_seq", "capture_id", "publish_time", "packet_encoded")
+
+
 def window_packet_counts(spark: SparkSession, root: str) -> DataFrame:
     """Watermarked stream count of raw packets per capture and 60-second window."""
     folder = job_folder(spark, root, "window_counts")

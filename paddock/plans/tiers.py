@@ -12,17 +12,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions import labels
+from paddock.functions.cleaning import first_slot_when
+from paddock.functions.formats import session_second
 from paddock.operators import thinning
 from paddock.operators.ordering import drop_exact_repeats
 from paddock.operators.packets import (
     TIME_TRIAL,
     car_status_slots,
+    explode_cars,
     first_session_type,
     lap_samples_full,
     participant_slots,
 )
+from paddock.schemas import PARSED_TABLES
 from paddock.sources.tables import Tables
 
+class ServingTables(Tables):
+    """A stored serving tier in place of the parsed tables; labels come from ``root``.
+
+    Its packets are thinned and cleaned already, so the functions below take
+    them as they are.
+    """
+
+    def __init__(self, stored: Tables, root: str):
+        super().__init__(stored.spark, root)
+        self._stored = stored
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in PARSED_TABLES.values():
+            return getattr(self._stored, name)
+        return super().__getattr__(name)
+
+
+def is_thinned(t: Tables) -> bool:
+    return isinstance(t, ServingTables)
+
+
 def clean_lap_samples(t: Tables, fields: list[str] | None = None) -> DataFrame:
     """Full-tier lap samples: one row per (ingest_seq, car_idx), repeats removed."""
     samples = lap_samples_full(t.lap_packets, t.session_packets, fields)
@@ -52,23 +77,27 @@ REPORT_FIELDS = ["current_lap_num", "sector", "pit_status", "penalties", "car_po
 
 def lap_samples(t: Tables) -> DataFrame:
     """Serving-tier lap samples, the base of every report."""
-    return thinned_lap_samples(t, REPORT_FIELDS).select(
-        "ingest_seq", "car_idx", "session_uid", "frame_id", "session_time",
-        "player_car_index", *REPORT_FIELDS,
-    )
+    header = ["ingest_seq", "session_uid", "frame_id", "session_time", "player_car_index"]
+    samples = (explode_cars(t.lap_packets, header, REPORT_FIELDS) if is_thinned(t)
+               else thinned_lap_samples(t, REPORT_FIELDS))
+    return samples.select("ingest_seq", "car_idx", *header[1:], *REPORT_FIELDS)
 
 
 def downsampled_car_status(t: Tables) -> DataFrame:
     """Serving-tier car status packets: first packet per rounded second."""
+    if is_thinned(t):
+        return t.car_status_packets.withColumn("second", session_second("session_time"))
     return thinning.downsample_per_second(t.car_status_packets)
 
 
 def tyre_samples(t: Tables) -> DataFrame:
     """One row per car of the serving tier's car status packets, with its tyre."""
     pk = downsampled_car_status(t)
-    pk = pk.join(first_session_type(t.session_packets), "session_uid", "left")
-    cars = car_status_slots(pk)
-    cars = F.when(F.col("session_type") == TIME_TRIAL, F.slice(cars, 1, 1)).otherwise(cars)
+    if is_thinned(t):
+        cars = F.col("cars")
+    else:
+        pk = pk.join(first_session_type(t.session_packets), "session_uid", "left")
+        cars = first_slot_when(car_status_slots(pk), F.col("session_type") == TIME_TRIAL)
     slim = F.transform(cars, lambda c: F.struct(
         c["car_idx"].alias("car_idx"), c["tyre_visual_compound"].alias("compound")))
     return pk.select("ingest_seq", "session_uid", "second", F.inline(slim)).select(
@@ -79,12 +108,12 @@ def tyre_samples(t: Tables) -> DataFrame:
 
 def incident_session_packets(t: Tables) -> DataFrame:
     """Serving-tier session packets (incidents plus each session's last)."""
-    return thinning.session_incidents(t.session_packets)
+    return t.session_packets if is_thinned(t) else thinning.session_incidents(t.session_packets)
 
 
 def latest_participant_packets(t: Tables) -> DataFrame:
     """Serving-tier participant packets: each session's last one."""
-    return thinning.latest_packets(t.participant_packets)
+    return t.participant_packets if is_thinned(t) else thinning.latest_packets(t.participant_packets)
 
 
 def roster_slots(t: Tables) -> DataFrame:
@@ -95,5 +124,5 @@ def roster_slots(t: Tables) -> DataFrame:
 
 def event_packets(t: Tables) -> DataFrame:
     """Event packets, exact repeats removed (events are not thinned)."""
-    return drop_exact_repeats(t.event_packets)
+    return t.event_packets if is_thinned(t) else drop_exact_repeats(t.event_packets)
 

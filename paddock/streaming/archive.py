@@ -46,6 +46,17 @@ def read_packet_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def records_of_messages(messages: DataFrame) -> DataFrame:
+    """Raw records from a message broker's stream of ``key, value, offset, timestamp``.
+
+    Keys name the capture and values hold the packet, both as UTF-8 bytes; the
+    offset identifies the record, and the time is cut to the whole second.
+    """
+    return messages.select(
+        F.col("offset").cast("bigint").alias("ingest_seq"), F.col("key").cast("string").alias("capture_id"),
+        F.date_trunc("second", "timestamp").alias("publish_time"), F.col("value").cast("string").alias("packet_encoded"))
+
+
 def with_window_start(stream: DataFrame, size: str = WINDOW) -> DataFrame:
     """Add ``window_start``: start of the epoch-aligned fixed window of ``publish_time``."""
     return stream.withColumn("window_start", F.window("publish_time", size)["start"])
