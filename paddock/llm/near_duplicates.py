@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
-from paddock.llm.selection import without_ids
+from paddock.llm.selection import with_ids, without_ids
 from paddock.llm.texts import WordHashes, mix, shingles
 from paddock.sources.storage import materialized
 
@@ -127,9 +127,8 @@ def expanded_bags(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(each))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists], names=["doc_id", "items"])
 
-    return (documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .join(wanted, "doc_id", "left_semi").mapInArrow(expand, "doc_id bigint, items array<bigint>")
-            .distinct())
+    return (with_ids(documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), wanted)
+            .mapInArrow(expand, "doc_id bigint, items array<bigint>").distinct())
 
 
 def overlaps(items: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -230,7 +229,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     buckets = texts.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialized(buckets.join(shared, "bucket"))
-    items = materialized(expanded_bags(documents, members.select("doc_id").distinct()))
+    items = materialized(expanded_bags(documents, members))
 
     pairs = materialized(central_pairs(members))
     links = materialized(overlaps(items, pairs, similarity))
