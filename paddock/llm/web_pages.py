@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.sources.storage import materialized
+
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt
 ruby s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -203,9 +205,9 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     totals = [F.min("low").alias("low"), F.max("high").alias("high"), F.sum("chars").alias("chars"),
               F.sum("pages").alias("pages")]
     stats = "low bigint, high bigint, chars bigint, pages bigint"
-    skeletons = (pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string"))
-                 .mapInArrow(read, f"host string, skeleton string, node bigint, {stats}")
-                 .groupBy("host", "skeleton", "node").agg(*totals))
+    skeletons = materialized(pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string"))
+                             .mapInArrow(read, f"host string, skeleton string, node bigint, {stats}")
+                             .groupBy("host", "skeleton", "node").agg(*totals))
     templates = (skeletons.where("node = 0").groupBy("host")
                  .agg(F.max(F.struct("pages", "skeleton"))["skeleton"].alias("template")))
     return (skeletons.join(templates, "host").select("host", "skeleton", "template", "node", "low", "high", "chars", "pages")
