@@ -13,6 +13,7 @@ its captures.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from functools import cache, reduce
@@ -28,7 +29,7 @@ from paddock.operators.packets import clean_packets, first_session_type
 from paddock.plans import tiers
 from paddock.plans.statistics import statistics_of
 from paddock.sources import raw as rawsrc
-from paddock.sources.inventory import field_inventory
+from paddock.sources.inventory import field_inventory, leaf_types
 from paddock.schemas import ORDER_COLUMNS
 from paddock.sources.storage import (
     exists,
@@ -393,3 +394,51 @@ def process_new_captures(spark: SparkSession, root: str) -> DataFrame:
 def packet_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every field path of the raw payloads per packet type, with JSON kind and payload count."""
     return field_inventory(Tables(spark, root).raw_packets)
+
+
+# --- inferred schemas -----------------------------------------------------------------
+
+def nested_schema(leaves: list[tuple[str, str]]) -> T.StructType:
+    """One nested schema from leaf paths such as ``lapData[].sector`` and their types."""
+    tree: dict = {}
+    for path, kind in sorted(leaves):
+        node = tree
+        *above, last = path.replace("[]", ".[]").split(".")
+        for step in above:
+            node = node.setdefault(step, {})
+        node[last] = kind
+
+    def build(node: dict | str) -> T.DataType:
+        if isinstance(node, str):
+            return {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}.get(node, T.StringType())
+        if set(node) == {"[]"}:
+            return T.ArrayType(build(node["[]"]))
+        return T.StructType([T.StructField(name, build(child)) for name, child in node.items()])
+
+    return build(tree)
+
+
+def infer_packet_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Infer a nested schema per packet type from the whole archive, register it and convert by it.
+
+    The registry keeps one row per packet type: ``packet_id, table_name,
+    schema_json``.  Records are stored by type and capture with their payload in
+    that schema.  Returns the leaves: ``packet_id, path, type``.
+    """
+    folder = job_folder(spark, root, "inferred")
+    records = parsed_once(rawsrc.loadable(Tables(spark, root).raw_packets))
+    leaves = materialized(leaf_types(records))
+    found: dict[int, list[tuple[str, str]]] = {}
+    for r in leaves.collect():  # a few hundred fields in all
+        found.setdefault(r["packet_id"], []).append((r["path"], r["type"]))
+    inferred = {pid: nested_schema(fields) for pid, fields in found.items()}
+    rows = [(pid, schemas.PACKET_TYPES[pid], schema.json()) for pid, schema in inferred.items()]
+    spark.createDataFrame(rows, "packet_id bigint, table_name string, schema_json string").coalesce(1).write.mode(
+        "overwrite").json(os.path.join(folder, "registry"))
+    registry = spark.read.schema("packet_id bigint, table_name string, schema_json string").json(os.path.join(folder, "registry"))
+    for r in registry.collect():
+        payload = F.from_json("packet_encoded", T.StructType.fromJson(json.loads(r["schema_json"])))
+        write_partitions(records.where(F.col("packet_id") == r["packet_id"]).select(
+            "ingest_seq", "capture_id", "publish_time", S, payload.alias("payload")),
+            os.path.join(folder, r["table_name"]), ["capture_id"])
+    return leaves

@@ -12,18 +12,26 @@ from __future__ import annotations
 
 import json
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.operators.ordering import drop_exact_repeats
+
 
 def _reject_constant(name: str) -> float:
     raise ValueError(f"not JSON: {name}")
 
 
+#: Texts that the game sends in place of numbers.
+NUMBER_TEXTS = ("NaN", "Infinity", "-Infinity")
+TEXT = "text"
+
+
 def json_kind(value: object, integer_text: bool) -> str:
     """JSON kind of a parsed value; ``integer_text`` says a number had no fraction."""
     if value is None:
@@ -44,7 +52,10 @@ class _Float(float):
 
 
 def field_paths(payload: object) -> set[tuple[str, str]]:
-    """Distinct ``(path, kind)`` of every value below the top-level object."""
+    """Distinct ``(path, kind)`` of every value below the top-level object.
+
+    Strings that don't stand for a number are of kind :data:`TEXT` too.
+    """
     out: set[tuple[str, str]] = set()
     stack: list[tuple[str, object]] = []
     if isinstance(payload, dict):
@@ -53,6 +64,8 @@ def field_paths(payload: object) -> set[tuple[str, str]]:
         path, value = stack.pop()
         kind = json_kind(value, not isinstance(value, _Float))
         out.add((path, kind))
+        if kind == "string" and value not in NUMBER_TEXTS:
+            out.add((path, TEXT))
         if isinstance(value, dict):
             stack.extend((f"{path}.{k}", v) for k, v in value.items())
         elif isinstance(value, list):
@@ -66,41 +79,75 @@ def parse_payload(text: str | None) -> dict | None:
         return None
     try:
         value = json.loads(text, parse_float=_Float, parse_constant=_reject_constant)
-    except ValueError:
+    except (ValueError, RecursionError):  # RecursionError: nested deeper than the parser goes
         return None
     return value if isinstance(value, dict) else None
 
 
-OUTPUT_SCHEMA = "ingest_seq bigint, packet_id bigint, path string, kind string"
+OUTPUT_SCHEMA = "packet_id bigint, path string, kind string, payloads bigint"
 
 
-def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        seqs = batch.column("ingest_seq").to_pylist()
-        texts = batch.column("packet_encoded").to_pylist()
-        rows: dict[str, list] = {"ingest_seq": [], "packet_id": [], "path": [], "kind": []}
-        for seq, text in zip(seqs, texts):
+        seen: Counter = Counter()
+        for text in batch.column("packet_encoded").to_pylist():
             payload = parse_payload(text)
-            if payload is None:
-                continue
-            header = payload.get("header")
+            header = payload.get("header") if payload else None
             pid = header.get("packetId") if isinstance(header, dict) else None
-            if not isinstance(pid, int) or isinstance(pid, bool):
-                continue
-            for path, kind in field_paths(payload):
-                rows["ingest_seq"].append(seq)
-                rows["packet_id"].append(pid)
-                rows["path"].append(path)
-                rows["kind"].append(kind)
-        yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([
-            ("ingest_seq", pa.int64()), ("packet_id", pa.int64()),
-            ("path", pa.string()), ("kind", pa.string())]))
+            if isinstance(pid, int) and not isinstance(pid, bool) and abs(pid) < 2**63:
+                seen.update((pid, *found) for found in field_paths(payload))
+        keys = zip(*seen) if seen else [[]] * 3
+        kinds = [pa.int64(), pa.string(), pa.string()]
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(c, k) for c, k in zip(keys, kinds)), pa.array(seen.values(), pa.int64())],
+            names=["packet_id", "path", "kind", "payloads"])
 
 
-def field_inventory(raw: DataFrame) -> DataFrame:
-    """Per packet id, field path and kind: the number of distinct payloads carrying it."""
+def counted_paths(raw: DataFrame) -> DataFrame:
+    """Payloads per packet id, path and kind, partly summed.
+
+    Repeated records count once; each task counts its payloads before anything
+    else is shuffled.  Packet ids beyond 64 bits are passed over.
+    """
     # Ship this module's helpers with the task, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    triples = raw.select("ingest_seq", "packet_encoded").mapInArrow(_walk_batches, OUTPUT_SCHEMA)
-    return triples.groupBy("packet_id", "path", "kind").agg(
-        F.count_distinct("ingest_seq").alias("payloads"))
+    return drop_exact_repeats(raw.select("ingest_seq", "packet_encoded")).mapInArrow(_count_batches, OUTPUT_SCHEMA)
+
+
+def field_inventory(raw: DataFrame) -> DataFrame:
+    """Per packet id, field path and kind: the number of distinct payloads carrying it."""
+    return counted_paths(raw).where(F.col("kind") != TEXT).groupBy("packet_id", "path", "kind").agg(
+        F.sum("payloads").alias("payloads"))
+
+
+def leaf_types(raw: DataFrame) -> DataFrame:
+    """The type of every leaf, a value that is neither object nor list, over all payloads.
+
+    Nulls don't count.  Whole numbers are ``bigint``, other numbers, or numbers
+    besides texts like ``NaN``, ``double``.  What holds values of several shapes, or
+    only nulls, is ``string``, and nothing below it is listed.  Session ids are
+    ``string`` and lap times of events ``double`` whatever they hold.
+    """
+    def has(*kinds: str) -> Column:
+        return F.max(F.col("kind").isin(*kinds))
+
+    paths = counted_paths(raw).groupBy("packet_id", "path").agg(
+        has("object").alias("object"), has("array").alias("array"), has("boolean").alias("boolean"),
+        has("integer", "number").alias("numeric"), has("number").alias("fraction"),
+        has("string").alias("number_text"), has(TEXT).alias("text"))
+    value = F.col("boolean") | F.col("numeric") | F.col("number_text")
+    shapes = F.col("object").cast("int") + F.col("array").cast("int") + value.cast("int")
+    kind = (F.when(F.col("path") == "header.sessionUID", "string").when(F.col("path") == "lapTime", "double")
+            .when((shapes > 1) | F.col("text"), "string")
+            .when(F.col("boolean"), F.when(F.col("numeric") | F.col("number_text"), "string").otherwise("boolean"))
+            .when(F.col("numeric"), F.when(F.col("fraction") | F.col("number_text"), "double").otherwise("bigint"))
+            .otherwise("string"))
+    leaves = paths.where((shapes > 1) | ~(F.col("object") | F.col("array"))).select("packet_id", "path", kind.alias("type"))
+    mixed = paths.where(shapes > 1).select("packet_id", F.col("path").alias("above"))
+    # every shorter path that ends before a '.' or '[]' lies above
+    steps = F.split(F.regexp_replace("path", r"\[\]", ".[]"), r"\.")
+    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.replace(
+        F.array_join(F.slice(steps, F.lit(1), n), "."), F.lit(".[]"), F.lit("[]")))
+    below = (leaves.select("packet_id", "path", F.explode(above).alias("above")).where("above != path")
+             .join(mixed, ["packet_id", "above"]).select("packet_id", "path").distinct())
+    return leaves.join(below, ["packet_id", "path"], "left_anti")

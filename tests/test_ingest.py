@@ -10,7 +10,7 @@ from paddock import schemas
 from paddock.operators.ordering import global_position
 from paddock.plans import ingest
 from paddock.sources import raw as rawsrc
-from paddock.sources.inventory import field_paths, parse_payload
+from paddock.sources.inventory import field_paths, leaf_types, parse_payload
 from paddock.streaming import archive as arch
 
 from pyspark.sql import functions as F
@@ -103,6 +103,27 @@ def test_field_paths_tell_integers_from_numbers():
     assert parse_payload('{"a":1} x') is None and parse_payload("[1]") is None
 
 
+def test_leaf_types(spark):
+    head = '"header":{"packetId":2,"sessionUID":5}'
+    payloads = ['{%s,"a":1,"b":"NaN","c":true,"d":[{"e":1,"f":null}],"g":{"h":1},"i":null,"j":"x","k":[[1]],"l":"NaN"}',
+                '{%s,"a":1,"b":1,"c":1,"d":[{"e":1.0}],"g":3,"i":null,"j":2,"k":[],"lapTime":null}', '{"header":{"packetId":1,"sessionUID":1},"a":"x"}']
+    rows = [(i, p.replace("%s", head), None) for i, p in enumerate(payloads)]
+    got = {(r.packet_id, r.path): r.type for r in leaf_types(raw_df(spark, rows + rows[:1])).collect()}
+    assert got == {
+        (2, "header.packetId"): "bigint", (2, "header.sessionUID"): "string", (2, "a"): "bigint", (2, "b"): "double", (2, "c"): "string",
+        (2, "d[].e"): "double", (2, "d[].f"): "string", (2, "g"): "string", (2, "i"): "string", (2, "j"): "string", (2, "k[][]"): "bigint",
+        (2, "l"): "string", (2, "lapTime"): "double", (1, "header.packetId"): "bigint", (1, "header.sessionUID"): "string", (1, "a"): "string"}
+    schema = ingest.nested_schema([(p, t) for (pid, p), t in got.items() if pid == 2])
+    assert schema["d"].dataType.simpleString() == "array<struct<e:double,f:string>>"
+    assert schema["k"].dataType.simpleString() == "array<array<bigint>>"
+
+
+def test_inferred_schemas_read_the_stored_payloads(spark, sf001):
+    leaves = ingest.infer_packet_schemas(spark, sf001).collect()
+    assert ("header.sessionUID", "string") in {(r.path, r.type) for r in leaves}
+    assert any(r.path == "lapData[].currentLapTime" and r.type == "double" for r in leaves)
+
+
 def test_global_position_and_groups(spark):
     df = spark.createDataFrame([(i, "g" + str(i % 2)) for i in range(25)], "k int, g string")
     out = global_position(df, [F.col("k").desc()]).collect()
