@@ -74,9 +74,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     Instead the rows are range-partitioned by the sort order, numbered inside
     each partition, and shifted by the row counts of the partitions before
     them.  The range bounds come from a sample, so the partitioned rows are
-    stored first: numbering and counting must see the same partitions.  The
-    count table has one row per partition and group, so its size is bounded by
-    the partition count times the number of groups.  ``groups`` hold no nulls.
+    stored first: numbering and counting must see the same partitions.  A large
+    group spreads over many partitions.  ``groups`` hold no nulls.
     """
     keys = [F.col(g) for g in groups]
     stored = materialized(df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
@@ -97,7 +96,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
         ),
     ).drop("_n")
     return (
-        local.join(F.broadcast(offsets), ["_part", *groups])
+        local.join(offsets, ["_part", *groups])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import thinning
-from paddock.operators.ordering import drop_exact_repeats, ordered
+from paddock.operators.ordering import ORD, drop_exact_repeats, global_position
 from paddock.operators.packets import LAP_FIELDS, car_status_slots, clean_zones, lap_samples_full
 from paddock.plans import tiers
 from paddock.sources.tables import Tables
@@ -50,14 +50,10 @@ def clean_session_packets(spark: SparkSession, root: str) -> DataFrame:
 
 def packet_sequence(spark: SparkSession, root: str) -> DataFrame:
     """1-based position of each lap packet in its session's frame order."""
-    pk = Tables(spark, root).lap_packets.select(
-        "ingest_seq", "session_uid", "frame_id", "session_time")
-    w = ordered("session_uid")
-    prev = F.lag("ingest_seq").over(w)
-    pk = pk.withColumn("_dup", F.coalesce(prev == F.col("ingest_seq"), F.lit(False)))
-    pk = pk.where(~F.col("_dup"))
-    return pk.select("ingest_seq", "session_uid", "frame_id", "session_time",
-                     F.row_number().over(w).cast("bigint").alias("seq"))
+    packets = drop_exact_repeats(Tables(spark, root).lap_packets.select(
+        "ingest_seq", "session_uid", "frame_id", "session_time"))
+    numbered = global_position(packets, [F.col(c) for c in ORD], name="seq", groups=["session_uid"])
+    return numbered.select("ingest_seq", "session_uid", "frame_id", "session_time", "seq")
 
 
 def lap_boundaries(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ never a single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import labels
@@ -21,6 +21,7 @@ from paddock.functions.formats import (
 )
 from paddock.operators.dims import attach_label, nationality_table
 from paddock.operators.ordering import global_position, order_key
+from paddock.operators.packets import lap_samples_full
 from paddock.plans import tiers
 from paddock.plans.reports import field_laps_of
 from paddock.plans.statistics import session_facts_of, statistics_of
@@ -203,12 +204,14 @@ def track_of_sessions(session_packets: DataFrame) -> DataFrame:
 def track_records(spark: SparkSession, root: str) -> DataFrame:
     """Per track, the fastest official lap over the full tier and every holder."""
     t = Tables(spark, root)
-    samples = tiers.clean_lap_samples(t, ["last_lap_time"]).where(F.col("last_lap_time") > 0)
+    # repeated packets change neither a minimum nor who holds it
+    samples = lap_samples_full(t.lap_packets, t.session_packets, ["last_lap_time"]).where("last_lap_time > 0")
     tracked = samples.join(track_of_sessions(t.session_packets), S, "inner")
     holders = tracked.groupBy("track_id", S, "car_idx").agg(
         F.min("last_lap_time").alias("best"))
-    best = F.min("best").over(Window.partitionBy("track_id"))
-    out = holders.withColumn("record_lap", best).where(F.col("best") == F.col("record_lap"))
+    records = holders.groupBy("track_id").agg(F.min("best").alias("record_lap"))
+    out = holders.join(records.withColumnRenamed("track_id", "_track"), (F.col("_track").eqNullSafe(F.col("track_id")))
+                       & (F.col("best") == F.col("record_lap"))).drop("_track")
     out = attach_label(out, t.code_labels, "track", "track_id", "track", how="left")
     return out.select("track_id", "track", "record_lap", S, "car_idx")
 
@@ -222,7 +225,7 @@ def lap_time_quantiles_by_track(spark: SparkSession, root: str,
     ``laps / accuracy``.
     """
     t = Tables(spark, root)
-    samples = tiers.clean_lap_samples(t, ["current_lap_num", "last_lap_time"])
+    samples = lap_samples_full(t.lap_packets, t.session_packets, ["current_lap_num", "last_lap_time"])
     laps = samples.where(F.col("last_lap_time") > 0).select(
         S, "car_idx", "current_lap_num", "last_lap_time").distinct()
     tracked = laps.join(track_of_sessions(t.session_packets), S, "inner")
