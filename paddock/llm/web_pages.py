@@ -31,10 +31,10 @@ DROPPED = set("""aside button canvas dialog datalist footer form head iframe men
 style svg template textarea title""".split())
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in a class or id that mark what surrounds an article.
-MARKS = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
-cookies copyright disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices
-popup promo promotion related respond search share sharing sidebar social sponsor sponsored subscribe toolbar
-widget widgets""".split())
+MARKS = set("""ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment commentlist comments
+consent cookie cookies copyright disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter
+notice notices pager pagination popup promo promoted promotion related replies respond search share sharing sidebar
+signup social sponsor sponsored subscribe toolbar widget widgets""".split())
 #: Closed by the start of another of the same kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -94,8 +94,8 @@ class PageTree(HTMLParser):
         names = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2",
                                              f"{given.get('class', '')} {given.get('id', '')}").lower())
         if tag not in ("html", "body", "main"):
-            marked = not MARKS.isdisjoint(names) and not (article >= 0 and {"header", "article"} & set(names))
-            dropped = (dropped or tag in DROPPED or marked or given.get("role") in ROLES or "hidden" in given
+            marks = MARKS.intersection(names) - ({"header"} if article >= 0 else set())  # an article has its own header
+            dropped = (dropped or tag in DROPPED or bool(marks) or given.get("role") in ROLES or "hidden" in given
                        or given.get("aria-hidden") == "true" or tag == "header" and article < 0)
         if tag in ("article", "main") and not dropped:
             self.within[len(self.sizes)] = article

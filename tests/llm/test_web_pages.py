@@ -30,7 +30,7 @@ def test_what_surrounds_an_article_goes():
     <div id="cookie-notice">We use cookies</div><div class="menu"><a href="/">Home</a></div>
     <main><article class="post"><header class="article-header"><h1>Big &amp;   news</h1></header>
     <p>First <b>bold</b>,<br>next line.<p>Second&nbsp;one<div class="ad">Buy</div><ul><li>a<li>b</ul>
-    <form>Mail: <input></form><script>if (1 < 2) "</p>"</script><!-- x --></article>
+    <div class="article-comments"><p>First!</p></div><form>Mail: <input></form><script>if (1 < 2) "</p>"</script><!-- x --></article>
     <section id="comments"><article>I disagree</article></section></main>
     <aside>More</aside><footer>&copy;</footer></body></html>"""
     assert article_text(page, None, None) == "Big & news\nFirst bold, next line.\nSecond one\na\nb"
