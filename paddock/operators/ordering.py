@@ -78,7 +78,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     group spreads over many partitions.  ``groups`` hold no nulls.
     """
     keys = [F.col(g) for g in groups]
-    stored = materialized(df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
+    # sampling reads the rows once more, which is cheap when they are stored
+    stored = materialized(materialized(df).repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
     local = stored.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)),
