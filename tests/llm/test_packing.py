@@ -1,6 +1,5 @@
 """Packing: whole documents, full coverage, no overlap, few sequences."""
 
-import os
 import random
 import zlib
 from collections import Counter, defaultdict
