@@ -99,6 +99,12 @@ def test_lookup_binds_the_session_id(spark, season):
     assert sessions.session_lookup_for(spark, season, "' OR '1'='1").count() == 0
 
 
+def test_rows_of_one_page(spark, season):
+    pages = sessions.session_list_page(spark, season)
+    assert [r.session_uid for r in sessions.session_list_page_rows(pages, 0).collect()] == [TRIAL, RACE]
+    assert sessions.session_list_page_rows(pages, 1).count() == 0
+
+
 def test_drivers_equal_in_all_share_a_position(spark):
     rows = [("a", "1", 1), ("b", "2", 1), ("c", "1", 2), ("d", "1", 3), ("d", "1", 4), (None, "1", 5)]
     ranked = history.rank_drivers(spark.createDataFrame(rows, "name string, session_uid string, finish_position bigint"))
