@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?i)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds that are secrets by themselves, in the order of their report.
 BASE = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 LEAST_VALUE = 12
@@ -18,7 +19,8 @@ LEAST_VALUE = 12
 #: Parts of a credential that mean nothing alone, by the role that each plays.
 WEAK = {
     "identifier": r"""(?i)\b(?:user(?:_?name|_?id)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
-    "secret": r"""(?<![A-Za-z0-9+/=])(?:[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])|(?i:pass|pwd|passphrase|private_?key|auth)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,})""",
+    "secret": r"""(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"""
+              rf"""|(?i:{NAMES}|(?<![a-z0-9+/=])(?:pass|pwd|passphrase|private_?key|auth))["']?\x20*[:=]\x20*["']?[^\s"',;]{{4,}}""",
     "endpoint": r"""(?i)\b(?:(?:https?|ftp|sftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|(?:host(?:name)?|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.-]{4,})""",
 }
 #: The role that a secret of each base kind plays beside weak parts.
