@@ -35,6 +35,14 @@ MARKS = set("""ad ads advert adverts advertisement alert banner breadcrumb bread
 consent cookie cookies copyright disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter
 notice notices pager pagination popup promo promoted promotion related replies respond search share sharing sidebar
 signup social sponsor sponsored subscribe toolbar widget widgets""".split())
+#: Elements without any text to read, whatever they hold.
+UNREAD = set("button canvas datalist head iframe object script select style svg template textarea title".split())
+#: Marks of menus and reader comments, which may be longer than the article; other marks also name what lies around it.
+CERTAIN = set("""breadcrumb breadcrumbs comment commentlist comments disqus menu nav navbar navigation pager pagination
+replies respond toolbar""".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: What may stand in a head; anything else ends it.
+HEAD_PARTS = set("base link meta noscript script style template title".split())
 #: Closed by the start of another of the same kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -46,37 +54,84 @@ ARTICLE_SHARE = 0.6
 BROADCAST_HOSTS = 50_000
 
 
+def name_words(names: str) -> list[str]:
+    """Lower-case words that class names or an id are made of."""
+    return re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
+
+
 class PageTree(HTMLParser):
     """Block elements of a page as merged nodes, and its text blocks in order.
 
     ``nodes`` has (parent, label) with parents first, ``blocks`` (node, element,
     text).  ``article`` is the element that the page marks as its article, the one
     with most text if there are several, and ``inside`` tells what lies in it.
+    Elements marked as surroundings are left out, unless they hold the article
+    or most of the text.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.nodes: dict[tuple[int, str], int] = {(-1, "page"): 0}
         self.blocks: list[tuple[int, int, str]] = []
-        self.stack: list[tuple[str, int, int, bool]] = [("page", 0, -1, False)]  # tag, node, article, dropped
+        self.stack: list[tuple[str, int, int, int]] = [("page", 0, -1, 0)]  # tag, node, article, element; -1 is unread
+        self.elements: list[tuple[int, str]] = [(-1, "")]  # parent, and "certain" or "likely" for surroundings
+        self.owners: list[int] = []  # the element of each block
+        self.articles: list[tuple[int, str]] = []  # element, tag
         self.text: list[str] = []
-        self.sizes: dict[int, int] = {}
         self.within: dict[int, int] = {-1: -1}
         self.feed(html)
         self.close()
         self.flush()
-        self.article = max(self.sizes, key=lambda a: (self.sizes[a], -a), default=-1)
+        self.leave_out_surroundings()
+        sizes = dict.fromkeys(range(len(self.articles)), 0)
+        for _, article, text in self.blocks:
+            while article >= 0:
+                sizes[article] += len(text)
+                article = self.within[article]
+        self.article = max((a for a in sizes if sizes[a]), key=lambda a: (sizes[a], -a), default=-1)
+
+    def leave_out_surroundings(self) -> None:
+        """Keep the blocks outside marked elements, and those in marked ones that hold the article or most text."""
+        if not any(mark for _, mark in self.elements):
+            return
+        sizes, certain = [0] * len(self.elements), [False] * len(self.elements)
+        for k, (parent, mark) in enumerate(self.elements[1:], 1):
+            certain[k] = certain[parent] or mark == "certain"
+        free = 0
+        for owner, (_, _, text) in zip(self.owners, self.blocks):
+            sizes[owner] += len(text)
+            free += 0 if certain[owner] else len(text)
+        for k in range(len(sizes) - 1, 0, -1):
+            sizes[self.elements[k][0]] += sizes[k]
+        holders = set()
+        for element, tag in self.articles:
+            if tag == "main" or 2 * sizes[element] > (sizes[0] if certain[element] else free):
+                element = self.elements[element][0]
+                while element >= 0 and element not in holders:
+                    holders.add(element)
+                    element = self.elements[element][0]
+        dropped = [False] * len(sizes)
+        for k, (parent, mark) in enumerate(self.elements[1:], 1):
+            dropped[k] = dropped[parent] or bool(mark) and k not in holders and (
+                mark == "certain" or 2 * sizes[k] <= sizes[0])
+        self.blocks = [block for owner, block in zip(self.owners, self.blocks) if not dropped[owner]]
 
     def flush(self) -> None:
         if self.text:
-            _, node, article, dropped = self.stack[-1]
+            _, node, article, element = self.stack[-1]
             text = " ".join("".join(self.text).split())
             self.text.clear()
-            if text and not dropped:
+            if text and element >= 0:
                 self.blocks.append((node, article, text))
-                while article >= 0:
-                    self.sizes[article] += len(text)
-                    article = self.within[article]
+                self.owners.append(element)
+
+    def end_head(self) -> None:
+        """Close a head whose end tag was left out."""
+        for k, (tag, *_) in enumerate(self.stack):
+            if tag == "head":
+                self.flush()
+                del self.stack[k:]
+                break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -86,24 +141,38 @@ class PageTree(HTMLParser):
         self.flush()
         if tag in VOID:
             return
+        if tag == "body" or self.stack[-1][0] == "head" and tag not in HEAD_PARTS:
+            self.end_head()
         closes = SELF_CLOSING.get(tag, ())
         if self.stack[-1][0] in closes:
             self.stack.pop()
-        _, parent, article, dropped = self.stack[-1]
+        _, parent, article, element = self.stack[-1]
         given = {k: v or "" for k, v in attrs}
-        names = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2",
-                                             f"{given.get('class', '')} {given.get('id', '')}").lower())
-        if tag not in ("html", "body", "main"):
-            marks = MARKS.intersection(names) - ({"header"} if article >= 0 else set())  # an article has its own header
-            dropped = (dropped or tag in DROPPED or bool(marks) or given.get("role") in ROLES or "hidden" in given
-                       or given.get("aria-hidden") == "true" or tag == "header" and article < 0)
-        if tag in ("article", "main") and not dropped:
-            self.within[len(self.sizes)] = article
-            article = len(self.sizes)
-            self.sizes[article] = 0
+        own_class, own_id = given.get("class", ""), given.get("id", "")
+        names = name_words(f"{own_class} {own_id}")
+        if element >= 0:
+            mark = ""
+            if tag not in ("html", "body", "main"):
+                marks = MARKS.intersection(names)
+                if article >= 0:  # ids are often made from headings there, and an article has its own header
+                    whole = {own_id.lower()} & (CERTAIN if self.articles[article][1] == "article" else MARKS)
+                    marks = (MARKS.intersection(name_words(own_class)) | whole) - {"header"}
+                if tag in HEADINGS:
+                    marks = set()
+                if (tag in DROPPED - {"form"} or marks & CERTAIN or given.get("role") in ROLES or "hidden" in given
+                        or given.get("aria-hidden") == "true" or tag == "header" and article < 0):
+                    mark = "certain"
+                elif marks or tag == "form":
+                    mark = "likely"
+            self.elements.append((element, mark))
+            element = -1 if tag in UNREAD else len(self.elements) - 1
+            if tag in ("article", "main") and not mark:
+                self.within[len(self.articles)] = article
+                article = len(self.articles)
+                self.articles.append((element, tag))
         label = ".".join([tag, *names[:1]])
         node = self.nodes.setdefault((parent, label), len(self.nodes))
-        self.stack.append((tag, node, article, dropped))
+        self.stack.append((tag, node, article, element))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -115,6 +184,8 @@ class PageTree(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1][0] == "head" and data.strip():
+            self.end_head()
         self.text.append(data)
 
     def inside(self, article: int) -> bool:

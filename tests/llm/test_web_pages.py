@@ -36,6 +36,31 @@ def test_what_surrounds_an_article_goes():
     assert article_text(page, None, None) == "Big & news\nFirst bold, next line.\nSecond one\na\nb"
 
 
+def test_elements_around_an_article_stay():
+    story = "<h1>News</h1><p>" + "A long story. " * 9 + "</p>"
+    want = "News\n" + " ".join(["A long story."] * 9)
+    menu, end = "<nav><a>Home</a></nav>", "<div class=sidebar>More</div><footer>Contact</footer>"
+    for page in (f"<body>{menu}<div class='content-sidebar-wrap'><main>{story}</main></div>{end}",
+                 f"<body>{menu}<div class='has-sidebar'><article>{story}</article>{end}</div>",
+                 f"<body>{menu}<div class='has-sidebar'><div>{story}</div>{end}</div>",
+                 f"<body><form id=aspnetForm>{menu}<div>{story}</div>{end}</form>",
+                 f"<html><head><title>T</title><body>{menu}{story}{end}",
+                 f"<html><head><title>T</title>{menu}{story}{end}"):
+        assert article_text(page, None, None) == want, page
+
+
+def test_sections_named_after_their_heading_stay():
+    page = """<body><article><h1>Jobs</h1><h2 id="social-impact">Social impact</h2><section id="search"><p>How to search</p></section>
+    <section id="comments">First!</section></article>"""
+    assert article_text(page, None, None) == "Jobs\nSocial impact\nHow to search"
+
+
+def test_long_comments_and_related_stories_go():
+    page = f"""<body><div><p>{"A story. " * 9}</p></div><div class="related-posts"><article>Teaser</article></div>
+    <div id="comments" class="comments-area"><article>{"I disagree. " * 6}</article><article>{"Me too. " * 9}</article></div>"""
+    assert article_text(page, None, None) == " ".join(["A story."] * 9)
+
+
 def test_unmarked_articles_are_found_by_comparing_pages(spark):
     def page(i):
         return (f"<body><div><span>The Daily</span></div><div class=top><p>All the news</p></div><div class=x><div class=story>"
