@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from paddock.llm.selection import without_ids
 
-#: The word positions that count, of a span of eight.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 4, 5, 7))
+#: The word positions that count, of a span of eight.  With a seed at every word, some seed avoids the
+#: replaced words of any leak, wherever they are: two of 10 to 13 words, or one of 8 or 9.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 3, 5, 6, 7), (1, 2, 3, 6, 7))
 SPAN = 8
-#: A seed starts at every fourth word of an item, and at its last eight.
-STRIDE = 4
 #: A leak repeats this many successive words of an item, or the whole of a shorter item,
 WINDOW = 13
 #: of which at least this share are equal.
@@ -73,7 +72,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
              .where(F.size("tokens") >= SPAN).distinct()
              .withColumn("item", F.xxhash64("item_id", "tokens")))
     last = F.size("tokens") - SPAN
-    starts = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(STRIDE)), F.array(last)))
+    starts = F.sequence(F.lit(0), last)
     number = items.select(F.sum(F.size(starts) * len(MASKS))).first()[0] or 0
     blocks = max(1, math.ceil(number / BLOCK_SEEDS))
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 from paddock.llm import decontamination
 from paddock.llm.decontamination import benchmark_leaks, without_leaks
@@ -51,6 +52,18 @@ def test_finds_passages_with_replaced_words(spark, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()} == found
 
 
+def test_finds_leaks_wherever_words_were_replaced(spark):
+    items, docs = [], []
+    for size, replaced in ((8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (13, 2)):
+        item = [f"n{size}w{i}" for i in range(size)]
+        items.append((size, " ".join(item)))
+        for places in combinations(range(size), replaced):
+            docs.append((len(docs), " ".join(["before", *("other" if i in places else w for i, w in enumerate(item)), "after"]), size))
+    documents = spark.createDataFrame(docs, "doc_id int, text string, size int")
+    found = benchmark_leaks(documents, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(d, size) for d, _, size in docs}
+
+
 def test_odd_rows(spark):
     passage = "one two three four five six seven eight nine ten"
     documents = spark.createDataFrame(
