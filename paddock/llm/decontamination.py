@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.selection import without_ids
+from paddock.llm.selection import small_side
 
 #: The word positions that count, of a span of eight.  With a seed at every word, some seed avoids the
 #: replaced words of any leak, wherever they are: two of 10 to 13 words, or one of 8 or 9.
@@ -91,5 +91,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that repeat no benchmark item, with all their columns."""
-    return without_ids(documents, benchmark_leaks(documents, benchmark))
+    """The documents that repeat no benchmark item, with all their columns.
+
+    Each row is judged by its own text, so rows with a null or repeated id don't share a fate.
+    """
+    own = F.xxhash64("text")
+    leaks = small_side(benchmark_leaks(documents.select(own.alias("doc_id"), "text"), benchmark))
+    return documents.join(leaks, own == leaks["chosen_id"], "left_anti")

@@ -221,5 +221,11 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below 0.5 with a model fitted to all labels, with all their columns."""
-    return documents.where(toxicity(train(documents, labels))(F.col("text")) < 0.5)
+    """The documents that score below 0.5 with a model fitted to all labels, with all their columns.
+
+    All documents stay if no label belongs to any, as nothing then tells which are toxic.
+    """
+    model = train(documents, labels)
+    if model == ToxicityModel({}, 0.0):
+        return documents
+    return documents.where(toxicity(model)(F.col("text")) < 0.5)

@@ -3,6 +3,8 @@
 import random
 
 from corpus_pipeline import STAGES, run
+from paddock.llm.decontamination import without_leaks
+from paddock.llm.toxicity import without_toxic
 
 SECRET = "password=0123456789abcdef0"
 
@@ -48,3 +50,13 @@ def test_run(spark, tmp_path):
     out = run(spark, str(tmp_path))
     assert out.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 4096").count() == 0
     assert out.select("doc_id").distinct().count() == 43
+
+
+def test_clean_documents_stay(spark):
+    item = "one two three four five six seven eight nine ten"
+    documents = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "clean too"), (2, None)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    kept = without_leaks(documents, benchmark).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "clean"), (1, "clean too"), (2, "")]
+    labels = spark.createDataFrame([(77, 1)], "doc_id bigint, toxic int")
+    assert without_toxic(documents, labels).count() == without_toxic(documents, labels.limit(0)).count() == 5
