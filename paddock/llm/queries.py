@@ -12,6 +12,7 @@ from paddock.llm.nearest_vectors import best_matches
 from paddock.llm.packing import pack_documents
 from paddock.llm.passages import common_passages
 from paddock.llm.secrets import secret_spans
+from paddock.llm.spelling import spelling_variants
 from paddock.llm.toxicity import score_documents
 from paddock.llm.web_pages import extract_articles
 from paddock.sources.tables import read_table
@@ -65,3 +66,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def dialogue_views(spark: SparkSession, root: str) -> DataFrame:
     """Write out every conversation from the view of each participant."""
     return rotate_speakers(read_table(spark, root, "conversations"))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Lead the misspelt words of all documents back to their usual forms.
+
+    One word in 97 loses a letter first, so that the result shows how well that works.
+    """
+    return spelling_variants(read_table(spark, root, "documents"), slip_every=97)
