@@ -11,6 +11,7 @@ from paddock.llm.near_duplicates import near_duplicate_classes
 from paddock.llm.nearest_vectors import best_matches
 from paddock.llm.packing import pack_documents
 from paddock.llm.passages import common_passages
+from paddock.llm.quality import quality_report
 from paddock.llm.secrets import secret_spans
 from paddock.llm.spelling import spelling_variants
 from paddock.llm.toxicity import score_documents
@@ -74,3 +75,8 @@ def word_variants(spark: SparkSession, root: str) -> DataFrame:
     One word in 97 loses a letter first, so that the result shows how well that works.
     """
     return spelling_variants(read_table(spark, root, "documents"), slip_every=97)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measure every document by the quality rules and tell which ones pass."""
+    return quality_report(read_table(spark, root, "documents"))
