@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.llm.collocations import collocations
 from paddock.llm.decontamination import benchmark_leaks
 from paddock.llm.dialogues import rotate_speakers
 from paddock.llm.languages import identify_languages
@@ -80,3 +81,8 @@ def word_variants(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measure every document by the quality rules and tell which ones pass."""
     return quality_report(read_table(spark, root, "documents"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Rank the phrases of each language whose words belong together."""
+    return collocations(read_table(spark, root, "documents"))
