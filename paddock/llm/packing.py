@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tokens import TextEncoder, read_vocabulary
+from paddock.llm.tokens import read_vocabulary, text_encoder
 from paddock.sources.storage import materialized
 
 #: Id that ends every document.
@@ -35,7 +35,7 @@ def cut_documents(documents: DataFrame, vocabulary: str, capacity: int) -> DataF
     """Token pieces of every text, numbered per task among those of their length."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = TextEncoder(vocabulary), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = text_encoder(vocabulary), TaskContext.get().partitionId(), Counter()
         end = np.array([END_ID], "<u4").tobytes()
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                             ("length", pa.int64()), ("ids_crc32", pa.int64()),

@@ -1,18 +1,20 @@
-"""Token ids of whole texts, computed word by word with a cache of known words."""
+"""Token ids of whole texts, looked up for whatever stands between white space."""
 
 from __future__ import annotations
 
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
-#: Words whose ids a worker process remembers; the cache starts afresh beyond it.
+#: Words and chunks whose ids a worker process remembers; the cache starts afresh beyond it.
 CACHED_WORDS = 1_500_000
 
 #: Texts in these characters split, lower-case and normalise word by word.
-PLAIN = re.compile("[\x00-įı-ſ]*")
+#: (U+001C to U+001F are white space for Python only.)
+PLAIN = re.compile("[\x00-\x1b -įı-ſ]*")
 
 #: How the vocabulary cuts text into words: contractions, letter runs, single
 #: digits, runs of anything else but white space.
@@ -33,8 +35,8 @@ class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
     A vocabulary with word ends never merges across white space, so the ids
-    of a text are those of its words in turn, and each new word is encoded
-    once.  Other vocabularies, special-token strings and characters beyond
+    of a text are those of the chunks between white space in turn.  A new chunk
+    is split in words, and each new word is encoded once.  Other vocabularies, special-token strings and characters beyond
     Latin go to the tokenizer as whole texts.
     """
 
@@ -71,10 +73,20 @@ class TextEncoder:
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
         plain = [PLAIN.fullmatch(t) is not None and "<|" not in t for t in texts]
-        words = [WORD.findall(t.lower()) if p else None for t, p in zip(texts, plain)]
-        new = set().union(*(w for w in words if w)) - self.ids.keys()
-        if new:
-            self.learn(list(new))
+        chunks = [t.lower().split() if p else () for t, p in zip(texts, plain)]
+        new = {chunk: WORD.findall(chunk) for chunk in set().union(*chunks) - self.ids.keys()}
+        words = set().union(*new.values()) - self.ids.keys()
+        if words:
+            self.learn(list(words))
         known = self.ids.__getitem__
-        return [b"".join(map(known, w)) if p else self.whole([t])[0]
-                for t, w, p in zip(texts, words, plain)]
+        for chunk, own in new.items():
+            if len(own) > 1:
+                self.ids[chunk] = b"".join(map(known, own))
+        return [b"".join(map(known, own)) if p else self.whole([t])[0]
+                for t, own, p in zip(texts, chunks, plain)]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of a worker process, which keeps what it knows from task to task."""
+    return TextEncoder(vocabulary)
