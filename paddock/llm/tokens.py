@@ -6,6 +6,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 
@@ -74,7 +75,7 @@ class TextEncoder:
             self.ids.clear()
         plain = [PLAIN.fullmatch(t) is not None and "<|" not in t for t in texts]
         chunks = [t.lower().split() if p else () for t, p in zip(texts, plain)]
-        new = {chunk: WORD.findall(chunk) for chunk in set().union(*chunks) - self.ids.keys()}
+        new = {chunk: WORD.findall(chunk) for chunk in set(filterfalse(self.ids.__contains__, chain.from_iterable(chunks)))}
         words = set().union(*new.values()) - self.ids.keys()
         if words:
             self.learn(list(words))
