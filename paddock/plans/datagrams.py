@@ -13,7 +13,7 @@ from paddock.operators.ordering import drop_exact_repeats
 from paddock.operators.packets import TIME_TRIAL, first_session_type
 from paddock.operators.thinning import downsample_per_second
 from paddock.sources.binary import LAP_2019, LAYOUTS_2019, decode_packets, rejected, same_frame
-from paddock.sources.storage import job_folder, write_partitions
+from paddock.sources.storage import job_folder, read_captures, store_captures
 from paddock.sources.tables import Tables
 
 #: Packet types that exist as datagrams only, with their tables.
@@ -39,21 +39,22 @@ def convert_datagrams(spark: SparkSession, root: str) -> DataFrame:
 
     Writes one table per type below ``full`` and the first packet of each session
     second below ``serving``, both partitioned by capture, and the datagrams that
-    fit no known layout, with the reason, to ``rejected``.  A rerun replaces the
-    captures that it writes.
+    fit no known layout, with the reason, to ``rejected``.  A rerun replaces all
+    that an earlier one stored.
     """
     folder, t = job_folder(spark, root, "datagrams"), Tables(spark, root)
-    write_partitions(drop_exact_repeats(rejected(t.datagrams)), os.path.join(folder, "rejected"), ["capture_id"])
+    bad = drop_exact_repeats(rejected(t.datagrams))
+    store_captures({"rejected": bad.withColumn(S, F.lit(None).cast("string"))}, folder)
+    tables = {name: converted(t, packet_id) for packet_id, name in TABLES.items()}
+    full, serving = os.path.join(folder, "full"), os.path.join(folder, "serving")
+    store_captures(tables, full)
+    stored = {name: read_captures(spark, full, name, df.schema) for name, df in tables.items()}
+    store_captures({name: downsample_per_second(df).drop("second") for name, df in stored.items()}, serving)
     reports = []
     for packet_id, name in TABLES.items():
-        packets = converted(t, packet_id)
-        schema = packets.schema
-        write_partitions(packets, full := os.path.join(folder, "full", name), ["capture_id"])
-        stored = spark.read.schema(schema).parquet(full)
-        write_partitions(downsample_per_second(stored).drop("second"), thin := os.path.join(folder, "serving", name), ["capture_id"])
         keys = ["capture_id", S, F.lit(packet_id).cast("bigint").alias("packet_id")]
-        whole = stored.groupBy(*keys).agg(F.count("*").alias("packets"), F.sum(F.size("cars")).cast("bigint").alias("car_samples"))
-        kept = spark.read.schema(schema).parquet(thin).groupBy("capture_id", S).agg(F.count("*").alias("kept"))
+        whole = stored[name].groupBy(*keys).agg(F.count("*").alias("packets"), F.sum(F.size("cars")).cast("bigint").alias("car_samples"))
+        kept = read_captures(spark, serving, name, tables[name].schema).groupBy("capture_id", S).agg(F.count("*").alias("kept"))
         reports.append(whole.join(kept, ["capture_id", S], "left").withColumn("kept", F.coalesce("kept", F.lit(0).cast("bigint"))))
     return reduce(DataFrame.unionByName, reports).select("capture_id", S, "packet_id", "packets", "car_samples", "kept")
 

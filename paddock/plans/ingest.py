@@ -3,8 +3,8 @@
 The conversion turns a capture's raw JSON records into one cleaned table per
 packet type (empty slots removed with ``car_idx`` kept, non-finite numbers
 null, wheel lists named, time trials trimmed to the first car), stored as
-Parquet partitioned by capture.  Loading a capture again replaces its
-partition, so reruns never duplicate rows.  ``process_new_captures`` is the
+Parquet partitioned by capture.  Loading a capture again replaces all that
+was stored of it.  ``process_new_captures`` is the
 incremental entry point: it converts captures that are not yet converted,
 rebuilds the serving tier and the statistics of the sessions they touch,
 and records the captures as converted last, so a stopped run simply redoes
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from paddock import schemas
 from paddock.operators.dims import CODE_KINDS, normalised_labels
 from paddock.operators.ordering import drop_exact_repeats
-from paddock.operators.packets import clean_packets, first_session_type
+from paddock.operators.packets import TIME_TRIAL, clean_packets, first_session_type
 from paddock.plans import tiers
 from paddock.plans.statistics import statistics_of
 from paddock.sources import raw as rawsrc
@@ -36,7 +36,7 @@ from paddock.sources.storage import (
     job_folder,
     materialized,
     read_captures,
-    replace_captures,
+    store_captures,
     write_if_absent,
     write_partitions,
 )
@@ -119,14 +119,13 @@ class StoredTables(Tables):
         ids = {v: k for k, v in CONVERTED.items()}
         if name not in ids:
             return super().__getattr__(name)
-        df = read_captures(self.spark, os.path.join(self.root, name), cleaned_schema(ids[name]))
+        df = read_captures(self.spark, self.root, name, cleaned_schema(ids[name]))
         return df if self._sessions is None else df.join(self._sessions, S, "left_semi")
 
 
-def load_tables(tables: dict[int, DataFrame], folder: str) -> None:
-    """Write each packet type to ``folder/<table>``, replacing the captures written."""
-    for pid, df in tables.items():
-        write_partitions(df, os.path.join(folder, CONVERTED[pid]), ["capture_id"])
+def load_tables(tables: dict[int, DataFrame], folder: str, captures: DataFrame | None = None) -> None:
+    """Store each packet type below ``folder`` in place of what was there of ``captures``, by default of all."""
+    store_captures({CONVERTED[pid]: df for pid, df in tables.items()}, folder, captures)
 
 
 def parsed_once(records: DataFrame) -> DataFrame:
@@ -286,28 +285,9 @@ def serving_tables(t: Tables) -> dict[str, DataFrame]:
     return {PARSED[pid]: clean_packets(df, pid, types, trim_time_trial=pid != 4) for pid, df in thin.items()}
 
 
-def store_serving(tables: dict[str, DataFrame], folder: str, captures: DataFrame) -> None:
-    """Write the thinned tables so that each of ``captures`` holds these rows only."""
-    for name, df in tables.items():
-        replace_captures(df, os.path.join(folder, name), captures)
-
-
-def captures_of(t: Tables) -> DataFrame:
-    """Every capture of the parsed tables."""
-    return reduce(DataFrame.union, [getattr(t, name).select("capture_id") for name in PARSED.values()]).distinct()
-
-
-def stored_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Captures that ``folder`` has partitions of."""
-    if not exists(spark, folder):
-        return spark.createDataFrame([], "capture_id string")
-    return spark.read.schema("session_uid string, capture_id string").parquet(folder).select("capture_id").distinct()
-
-
 def build_serving(spark: SparkSession, t: Tables, folder: str) -> StoredTables:
-    """Store the whole serving tier of ``t``; captures that ``t`` no longer has are emptied."""
-    old = [stored_captures(spark, os.path.join(folder, name)) for name in PARSED.values()]
-    store_serving(serving_tables(t), folder, materialized(reduce(DataFrame.union, old, captures_of(t)).distinct()))
+    """Store the whole serving tier of ``t`` in place of an older one."""
+    store_captures(serving_tables(t), folder)
     return StoredTables(spark, folder)
 
 
@@ -325,17 +305,16 @@ def serving_tier(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def store_statistics(stats: DataFrame, folder: str, captures: DataFrame) -> None:
-    """Write statistics rows so that each of ``captures`` holds these rows only."""
-    replace_captures(stats.withColumn("insert_time", F.current_timestamp()), folder, captures)
+def store_statistics(stats: DataFrame, folder: str, captures: DataFrame | None = None) -> None:
+    """Store statistics rows in place of those of ``captures``, by default of all."""
+    store_captures({"statistics": stats.withColumn("insert_time", F.current_timestamp())}, folder, captures)
 
 
 def session_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """Build and store one statistics row per session, replacing a rerun capture's rows."""
-    folder, t = job_folder(spark, root, "statistics"), Tables(spark, root)
-    stats = statistics_of(t)
-    store_statistics(stats, folder, materialized(captures_of(t).union(stored_captures(spark, folder))))
-    return read_captures(spark, folder, stats.schema)
+    """Build and store one statistics row per session, replacing those of an earlier run."""
+    folder, stats = job_folder(spark, root, "statistics"), statistics_of(Tables(spark, root))
+    store_statistics(stats, folder)
+    return read_captures(spark, folder, "statistics", stats.schema)
 
 
 # --- incremental processing ---------------------------------------------------------
@@ -343,39 +322,73 @@ def session_statistics(spark: SparkSession, root: str) -> DataFrame:
 RUN_SCHEMA = "capture_id string, sessions bigint, statistics_rows bigint"
 
 
+PLACES = T.StructType([T.StructField("capture_id", T.StringType()), T.StructField(S, T.StringType())])
+
+
+def late_captures(spark: SparkSession, records: DataFrame, known: DataFrame, full: str) -> DataFrame:
+    """Stored captures to clean again, because ``records`` tell that a session is a time trial after all, or none.
+
+    ``known`` has the stored session packets of the sessions in ``records``.
+    """
+    kinds = [S, "session_type", *ORDER_COLUMNS]
+
+    def trials(packets: DataFrame) -> DataFrame:
+        return first_session_type(packets).where(F.col("session_type") == TIME_TRIAL).select(S)
+
+    before = trials(known.select(kinds))
+    after = trials(known.select(kinds).union(rawsrc.parse_packets(records, 1).select(kinds)))
+    changed = before.join(after, S, "left_anti").union(after.join(before, S, "left_anti"))
+    return read_captures(spark, full, "session_places", PLACES).join(changed, S, "left_semi").select("capture_id").distinct()
+
+
 def process_captures(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
     """Convert, load, thin and summarise the captures of ``t`` not yet converted.
 
-    State lives in ``folder``: ``full/`` (cleaned tables), ``serving/``,
-    ``statistics/``, ``converted/`` (the commit log of captures) and
-    ``runs/`` (one report per run).
-
-    A session may go on in a later capture.  So the serving tier and the
-    statistics are rebuilt for every stored capture that a new session
-    appears in, from all packets of all sessions in those captures, and each
-    capture is replaced whole.  The commit log is written last: a run stopped
-    before it redoes its captures and ends with the same tables.
+    State lives in ``folder``: ``full/`` (cleaned tables, and which capture holds
+    which session), ``serving/``, ``statistics/``, ``converted/`` (the commit log of
+    captures) and ``runs/`` (one report per run).
+
+    A session may go on in a later capture.  If only that one tells that it is
+    a time trial, or none, the stored captures that hold it are converted
+    again.  The serving tier and the statistics are rebuilt for every stored
+    capture that a new session appears in, from all packets of all sessions in
+    those captures.  So captures may arrive in any order.  The commit log is
+    written last: a run stopped before it redoes its captures and ends with the
+    same tables.
     """
     full, log = os.path.join(folder, "full"), os.path.join(folder, "converted")
     done = spark.read.schema("capture_id string").parquet(log) if exists(spark, log) else None
     pending = materialized(pending_captures_of(t, done).select("capture_id"))
-    records = parsed_once(rawsrc.loadable(t.raw_packets).join(pending, "capture_id", "left_semi"))
+
+    def records_of(captures: DataFrame) -> DataFrame:
+        return parsed_once(rawsrc.loadable(t.raw_packets).join(captures, "capture_id", "left_semi"))
+
+    def stored_sessions(sessions: DataFrame, but: DataFrame) -> DataFrame:
+        return materialized(StoredTables(spark, full, sessions).session_packets.join(but, "capture_id", "left_anti")
+                            .select(S, "session_type", *ORDER_COLUMNS))
+
+    fresh = records_of(pending)
+    known = stored_sessions(fresh.select(S).distinct(), pending)
+    late = materialized(late_captures(spark, fresh, known, full).join(pending, "capture_id", "left_anti"))
+    records, loaded = fresh, pending
+    if not late.isEmpty():
+        records, loaded = fresh.union(records_of(late)), pending.union(late)
+        known = stored_sessions(records.select(S).distinct(), loaded)
     new = records.select(S).distinct()
+    tables = {CONVERTED[pid]: df for pid, df in convert_records(records, earlier=known).items()}
+    store_captures(tables | {"session_places": records.select("capture_id", S).distinct()}, full, loaded)
 
-    earlier = StoredTables(spark, full, new).session_packets.join(pending, "capture_id", "left_anti")
-    load_tables(convert_records(records, earlier=materialized(earlier.select(S, "session_type", *ORDER_COLUMNS))), full)
-    stored = StoredTables(spark, full)
-    places = materialized(reduce(DataFrame.union, [getattr(stored, n).select("capture_id", S) for n in PARSED.values()]).distinct())
+    places = materialized(read_captures(spark, full, "session_places", PLACES))
     captures = materialized(places.join(new, S, "left_semi").select("capture_id").distinct())
     affected = StoredTables(spark, full, materialized(places.join(captures, "capture_id", "left_semi").select(S).distinct()))
 
     def within(df: DataFrame) -> DataFrame:
         return df.join(captures, "capture_id", "left_semi")
 
-    store_serving({n: within(df) for n, df in serving_tables(affected).items()}, os.path.join(folder, "serving"), captures)
+    store_captures({n: within(df) for n, df in serving_tables(affected).items()}, os.path.join(folder, "serving"), captures)
     store_statistics(within(statistics_of(affected)), os.path.join(folder, "statistics"), captures)
 
-    counts = records.groupBy("capture_id").agg(
+    counts = fresh.groupBy("capture_id").agg(
         F.count_distinct(S).alias("sessions"), F.count_distinct(F.when(F.col("packet_id") == 1, F.col(S))).alias("statistics_rows"))
     report = pending.join(counts, "capture_id", "left").na.fill(0)
     run = os.path.join(folder, "runs", uuid.uuid4().hex)

@@ -7,9 +7,11 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql.types import StructType
 
 from paddock import schemas
 from paddock.plans import ingest
+from paddock.sources.storage import read_captures, store_captures
 from paddock.sources.tables import Tables
 
 T0 = datetime(2026, 3, 2, 12, 0, 0)
@@ -60,7 +62,8 @@ def contents(spark, folder):
     tables = {f"full {n}": getattr(full, n) for n in schemas.CONVERTED_TABLES.values()}
     tables |= {n: getattr(serving, n) for n in schemas.PARSED_TABLES.values()}
     path = os.path.join(folder, "statistics")
-    stats = spark.read.parquet(path).where("session_uid is not null")
+    fields = [f for f in spark.read.parquet(os.path.join(path, "statistics")).schema.fields if f.name != "run"]
+    stats = read_captures(spark, path, "statistics", StructType(fields))
     return {n: sorted(map(repr, df.drop("insert_time").collect())) for n, df in (tables | {"statistics": stats}).items()}
 
 
@@ -81,6 +84,22 @@ def test_sessions_that_go_on_in_a_later_capture(spark, whole, tmp_path):
     assert len(whole["statistics"]) == 3 and len(whole["full car_telemetry_packets"]) == 1
 
 
+@pytest.mark.parametrize("order", [("b", "abcd")])
+def test_captures_in_any_order(spark, whole, tmp_path, order):
+    """Session 3 shows only in capture a that it is a time trial; b has laps of it."""
+    for captures in order:
+        ingest.process_captures(spark, Archive(spark, captures), str(tmp_path))
+    assert contents(spark, str(tmp_path)) == whole
+
+
+def test_a_session_that_turns_out_to_be_no_time_trial(spark, tmp_path):
+    CAPTURES.update(e=[session(9, 5, kind=12), lap(9, 6, 1)], f=[session(9, 1), lap(9, 2, 1)])
+    for captures in ("e", "ef"):
+        ingest.process_captures(spark, Archive(spark, captures), str(tmp_path))
+    laps = contents(spark, str(tmp_path))["full lap_packets"]
+    assert len(laps) == 2 and all(r.count("car_idx=") == 2 for r in laps)
+
+
 def test_a_stopped_run_starts_again(spark, whole, tmp_path, monkeypatch):
     folder = str(tmp_path)
     ingest.process_captures(spark, Archive(spark, "a"), folder)
@@ -88,7 +107,7 @@ def test_a_stopped_run_starts_again(spark, whole, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
-    for step in ("store_serving", "store_statistics"):
+    for step in ("serving_tables", "store_statistics"):
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(ingest, step, stop)
             ingest.process_captures(spark, Archive(spark, "abcd"), folder)
