@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turns that one output row holds at most by their numbers; longer dialogues go on in the next part.
-PART_TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>"
 #: Speakers that set the scene and don't take part.
 NARRATOR = "system"
@@ -36,11 +34,9 @@ def rotate_speakers(turns: DataFrame, speaker: str = "role") -> DataFrame:
     """Every dialogue from the view of each participant.
 
     Takes ``conv_id, turn, text`` and the column named by ``speaker``.  One row per
-    dialogue, participant and part: ``conv_id, speaker, part, text, trained,
-    turns``.  A dialogue is one part unless its turn numbers reach 256;
-    the text of a longer one is that of its parts in order.  ``trained`` lists the
-    spans (start, end) in code points of the speaker's own words and the mark
-    that ends them.
+    dialogue and participant: ``conv_id, speaker, text, trained, turns``, however
+    long the dialogue is.  ``trained`` lists the spans (start, end) in code points
+    of the speaker's own words and the mark that ends them.
 
     System turns stay as they are and have no view of their own.  Repeated
     rows count once.  Turns of one number follow each other by speaker and
@@ -49,12 +45,11 @@ def rotate_speakers(turns: DataFrame, speaker: str = "role") -> DataFrame:
     """
     said = (turns.where("conv_id is not null")
             .select("conv_id", F.col("turn").cast("bigint").alias("turn"), clean(F.coalesce(F.col(speaker), F.lit(UNNAMED))).alias("speaker"),
-                    clean(F.col("text")).alias("text")).distinct()
-            .withColumn("part", F.greatest(F.lit(0), F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS))))
+                    clean(F.col("text")).alias("text")).distinct())
     views = said.where(F.col("speaker") != NARRATOR).select("conv_id", F.col("speaker").alias("view")).distinct()
-    parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("said"))
-    pieces = parts.join(views, "conv_id").select(
-        "conv_id", F.col("view").alias("speaker"), "part", F.size("said").alias("turns"),
+    whole = said.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("said"))
+    pieces = whole.join(views, "conv_id").select(
+        "conv_id", F.col("view").alias("speaker"), F.size("said").alias("turns"),
         F.transform("said", lambda t: rendered(t, F.col("view"))).alias("pieces"))
 
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
@@ -66,7 +61,7 @@ def rotate_speakers(turns: DataFrame, speaker: str = "role") -> DataFrame:
         return F.struct((end + 1).alias("at"), F.concat(done["spans"], F.when(piece["trained"], span).otherwise(none)).alias("spans"))
 
     return pieces.select(
-        "conv_id", "speaker", "part",
+        "conv_id", "speaker",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["opening"], p["text"], F.lit("\n"))), "").alias("text"),
         F.aggregate("pieces", F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), step,
                     lambda done: done["spans"]).alias("trained"), "turns")

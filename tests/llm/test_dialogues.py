@@ -23,11 +23,8 @@ def views(rows):
 
 
 def check(table, rows):
-    got = {}
-    for r in table.orderBy("part").collect():
-        text, own = got.setdefault((r.conv_id, r.speaker), ["", []])
-        got[r.conv_id, r.speaker] = [text + r.text, own + [r.text[s.start:s.end] for s in r.trained]]
-    assert got == {(c, v): [text, own] for c, v, text, own in views(rows)}
+    got = [(r.conv_id, r.speaker, r.text, [r.text[s.start:s.end] for s in r.trained]) for r in table.collect()]
+    assert sorted(got) == sorted(views(rows))
 
 
 def test_given_conversations(spark, data_dir):
@@ -38,6 +35,8 @@ def test_given_conversations(spark, data_dir):
 def test_several_speakers_and_long_dialogues(spark):
     rows = [(1, 0, "system", "A café 𝄞."), (1, 1, "Ana", "Hi"), (1, 2, "Ben", ""), (1, 3, "Cem", "Hello"), (1, 4, "Ana", "Bye"),
             (1, 4, "Ana", "Bye")] + [(2, t, "Ana" if t % 3 else "Ben", f"turn {t}") for t in range(700)]
+    # turns numbered by the seconds of a clock
+    rows += [(3, 1_700_000_000 + 400 * t, "Ana" if t % 2 else "Ben", f"at {t}") for t in range(12)]
     check(rotate_speakers(spark.createDataFrame(rows, "conv_id int, turn int, name string, text string"), "name"), rows)
 
 
