@@ -14,16 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.web_pages import article_text, host_of
 from paddock.sources.storage import materialized
 
-#: Labelled texts that the letter model is fitted to at most, those of the lowest id hashes.
-SAMPLE_ROWS = 20_000
-#: Languages at most, the most frequent ones; slots that letter triples are hashed to.
-LANGUAGES, SLOTS = 100, 1 << 14
+#: Labelled texts of each language that the letter model is fitted to at most, those of the lowest id hashes.
+SAMPLE_ROWS = 5_000
+#: Slots that letter triples are hashed to.
+SLOTS = 1 << 14
 #: Successive triples of one text depend on each other, so that each counts less than a full observation.
 TEMPER = 0.1
 #: Pages that a prior of the next wider level weighs as much as.
@@ -53,12 +53,15 @@ def letter_model(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[
             yield pa.RecordBatch.from_arrays([pa.array([lang] * SLOTS), pa.array(np.arange(SLOTS)), pa.array(counts)],
                                              names=["lang", "slot", "n"])
 
-    named = documents.where("lang is not null and text is not null")
-    top = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    languages = sorted(r["lang"] for r in top.collect())
-    ids = named.where(F.col("lang").isin(languages)).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    named = documents.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    # the sample is chosen on ids alone, and each language has examples, however rare it is
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = materialized(named.select("doc_id", "lang").withColumn("place", F.row_number().over(first)).where(F.col("place") <= sample_rows)
+                          .select("doc_id", "lang").distinct())
+    languages = sorted(r["lang"] for r in chosen.select("lang").distinct().collect())
     table = np.ones((len(languages), SLOTS))
-    counted = (named.where(F.col("lang").isin(languages)).join(F.broadcast(ids.distinct()), "doc_id", "left_semi")
+    same = named["doc_id"].eqNullSafe(chosen["doc_id"]) & (named["lang"] == chosen["lang"])
+    counted = (named.join(chosen, same, "left_semi")
                .select("lang", "text").mapInArrow(count, "lang string, slot bigint, n bigint")
                .where("n > 0").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow())
     row = {lang: k for k, lang in enumerate(languages)}

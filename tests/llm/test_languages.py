@@ -22,6 +22,16 @@ def test_given_pages(spark, data_dir):
     assert len(rows) == pages.count() and np.mean([r.language == r.declared for r in rows]) > 0.95
 
 
+def test_every_language_takes_part(spark):
+    """Made-up languages of one letter each, one of them frequent, the others with one text."""
+    letters = [chr(c) for c in range(0x430, 0x44E)] + [chr(c) for c in range(0x3B1, 0x3C9)] + [chr(c) for c in range(0x561, 0x586)] + [
+        chr(c) for c in range(0x5D0, 0x5EA)]
+    rows = [(i, "a a a", "many") for i in range(300)] + [(None if i else 1000, f"{c * 3} {c * 2} {c}", f"l{i}") for i, c in enumerate(letters)]
+    languages, table = letter_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"), sample_rows=10)
+    assert len(languages) == len(letters) + 1 > 100
+    assert all(languages[table[:, triples(c * 5)].sum(axis=1).argmax()] == f"l{i}" for i, c in enumerate(letters))
+
+
 def test_context_decides_where_text_does_not(spark):
     words = {"en": "the house and the garden with this", "de": "das haus und der garten mit diesem"}
     documents = spark.createDataFrame([(i, words[x], x) for i, x in enumerate(["en", "de"] * 20)], "doc_id int, text string, lang string")
