@@ -58,15 +58,24 @@ def repeated_words() -> Column:
     return F.when(safe <= last, F.array_max(F.transform(F.sequence(safe, F.greatest(safe, last)), equal)) / length)
 
 
+def repeated_lines(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The short ``items`` (item_id, tokens) that are a whole line of a document."""
+    lines = documents.select("doc_id", F.explode(F.transform(F.split("text", r"\R"), words)).alias("tokens")).where(F.size("tokens") < SPAN)
+    few = F.broadcast(items) if items.count() <= BLOCK_SEEDS else items
+    return lines.join(few, "tokens").select("doc_id", "item_id", F.lit(None).cast("int").alias("word"), F.lit(1.0).alias("share"))
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that recur in documents.
 
     One row per document and item: ``doc_id, item_id, share, word`` with the
     share of equal words in the best window and the number of the document's
     word where the first such window's seed lies.  Case, punctuation and white
-    space don't count.  Items of fewer than eight words prove no leak and are
-    left out, as are null texts.  Rows that share an id count as one document
-    or item; a null id is an id like others.  Other columns are not read.
+    space don't count.  Items of fewer than eight words occur in many a sentence,
+    so they count only where they are a whole line of a document, without
+    changes, and ``word`` is null then.  Items without words and null texts take
+    no part.  Rows that share an id count as one document or item; a null id is
+    an id like others.  Other columns are not read.
     """
     items = (benchmark.select("item_id", words(F.col("text")).alias("tokens"))
              .where(F.size("tokens") >= SPAN).distinct()
@@ -87,6 +96,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .select("doc_id", "item_id", F.col("at").alias("word"), repeated_words().alias("share"))
                 .where(F.col("share") >= SHARE))
         leaks = hits if leaks is None else leaks.union(hits)
+    short = benchmark.select("item_id", words(F.col("text")).alias("tokens")).where(F.size("tokens").between(1, SPAN - 1)).distinct()
+    if not short.isEmpty():
+        leaks = leaks.union(repeated_lines(documents, short))
     return leaks.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("word").alias("word"))
 
 

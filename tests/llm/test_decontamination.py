@@ -78,3 +78,10 @@ def test_odd_rows(spark):
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {2, 3, 4}
     assert benchmark_leaks(documents.limit(0), benchmark).count() == 0
     assert benchmark_leaks(documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_whole_lines(spark):
+    benchmark = spark.createDataFrame([(1, "Name the capital of France!"), (2, "Paris"), (3, ""), (4, None), (None, "So long")], "item_id int, text string")
+    texts = ["Intro\nname  the capital: of france\r\nmore", "Name the capital of France and Spain", "I like Paris.", "\nParis.", "", None, "so\nlong", "So long"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()} == {(0, 1), (3, 2), (7, None)}
