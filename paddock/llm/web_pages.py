@@ -4,13 +4,15 @@ Every page becomes a small tree of block elements, in which siblings of one
 kind share a node.  The trees of a host are aligned with its most common one
 by simple tree matching.  Nodes whose text never changes are template; the
 subtree that holds most of the changing text is where the host keeps its
-articles.  A page that marks its article itself is taken at its word.
+articles.  Elements that a page marks as articles are evidence: they count if
+their text changes and they hold most of what changes on the page.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -63,10 +65,9 @@ class PageTree(HTMLParser):
     """Block elements of a page as merged nodes, and its text blocks in order.
 
     ``nodes`` has (parent, label) with parents first, ``blocks`` (node, element,
-    text).  ``article`` is the element that the page marks as its article, the one
-    with most text if there are several, and ``inside`` tells what lies in it.
-    Elements marked as surroundings are left out, unless they hold the article
-    or most of the text.
+    text), where the element is the innermost one that the page marks as an
+    article, and ``outermost`` names the one around all others.  Elements marked
+    as surroundings are left out, unless they hold the article or most of the text.
     """
 
     def __init__(self, html: str):
@@ -83,12 +84,6 @@ class PageTree(HTMLParser):
         self.close()
         self.flush()
         self.leave_out_surroundings()
-        sizes = dict.fromkeys(range(len(self.articles)), 0)
-        for _, article, text in self.blocks:
-            while article >= 0:
-                sizes[article] += len(text)
-                article = self.within[article]
-        self.article = max((a for a in sizes if sizes[a]), key=lambda a: (sizes[a], -a), default=-1)
 
     def leave_out_surroundings(self) -> None:
         """Keep the blocks outside marked elements, and those in marked ones that hold the article or most text."""
@@ -188,15 +183,35 @@ class PageTree(HTMLParser):
             self.end_head()
         self.text.append(data)
 
-    def inside(self, article: int) -> bool:
-        while article >= 0 and article != self.article:
+    def outermost(self, article: int) -> int:
+        while article >= 0 and self.within[article] >= 0:
             article = self.within[article]
-        return article >= 0
+        return article
 
     def skeleton(self) -> str:
         return json.dumps(list(self.nodes))
 
 
+def heaviest_rise(items: list[tuple[int, int, int]]) -> list[int]:
+    """Names of the items (place, weight, name) that weigh most in all while their places rise."""
+    places: list[int] = []  # where the best sequences so far end, each heavier than those before it
+    ends: list[int] = []
+    totals, before = [], []
+    for k, (place, weight, _) in enumerate(items):
+        at = bisect_left(places, place)
+        before.append(ends[at - 1] if at else -1)
+        totals.append(weight + (totals[before[-1]] if at else 0))
+        stop = at
+        while stop < len(places) and totals[ends[stop]] <= totals[k]:
+            stop += 1
+        places[at:stop], ends[at:stop] = [place], [k]
+    found, k = [], ends[-1] if ends else -1
+    while k >= 0:
+        found.append(items[k][2])
+        k = before[k]
+    return found[::-1]
+
+
 @lru_cache(maxsize=4096)
 def aligned(page: str, template: str) -> dict[int, int]:
     """Nodes of one skeleton and their counterparts in another, by simple tree matching.
@@ -212,34 +227,25 @@ def aligned(page: str, template: str) -> dict[int, int]:
             children[parent].append(k)
         trees.append(([label for _, label in nodes], children))
     (labels, children), (other_labels, other_children) = trees
-    sizes: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
-
-    for a in range(len(labels) - 1, -1, -1):  # children come after their parents
-        for b in range(len(other_labels) - 1, -1, -1):
-            if labels[a] != other_labels[b]:
-                continue
-            own, others = children[a], other_children[b]
-            best = [[0] * (len(others) + 1) for _ in range(len(own) + 1)]
-            for i, x in enumerate(own):
-                for j, y in enumerate(others):
-                    best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j],
-                                             best[i][j] + (sizes[x, y][0] if (x, y) in sizes else 0))
-            i, j, pairs = len(own), len(others), []
-            while i and j:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    pairs.append((own[i], others[j]))
-            sizes[a, b] = 1 + best[-1][-1], pairs
-
-    found, todo = {}, [(0, 0)]
+    # siblings differ in their labels, so that a node has one possible counterpart below that of its parent
+    pairs, options = [(0, 0)], []
+    for a, b in pairs:  # grows on the way
+        places = {other_labels[y]: (j, y) for j, y in enumerate(other_children[b])}
+        options.append([])
+        for x in children[a]:
+            if labels[x] in places:
+                j, y = places[labels[x]]
+                options[-1].append((j, len(pairs)))
+                pairs.append((x, y))
+    sizes, chosen = [0] * len(pairs), [[]] * len(pairs)
+    for k in range(len(pairs) - 1, -1, -1):  # children come after their parents
+        chosen[k] = heaviest_rise([(j, sizes[p], p) for j, p in options[k]])
+        sizes[k] = 1 + sum(sizes[p] for p in chosen[k])
+    found, todo = {}, [0]
     while todo:
-        a, b = todo.pop()
-        found[a] = b
-        todo += sizes[a, b][1]
+        k = todo.pop()
+        found[pairs[k][0]] = pairs[k][1]
+        todo += chosen[k]
     return found
 
 
@@ -305,21 +311,34 @@ def article_node(template: str, slots: tuple[tuple[int, int, bool], ...]) -> int
 
 
 def article_text(html: str | None, template: str | None, slots: list[dict] | None) -> str:
-    """Blocks of the article, one to a line."""
+    """Blocks of the page's articles, one to a line."""
     tree = PageTree(html or "")
-    if tree.article >= 0:
-        return "\n".join(text for _, article, text in tree.blocks if tree.inside(article))
-    if template is None or not tree.blocks:
+    if template is None:
+        changing = [True] * len(tree.blocks)
+    else:
+        counterparts = aligned(tree.skeleton(), template)
+        constant = {s["node"] for s in slots if s["constant"]}
+        changing = [counterparts.get(node) not in constant for node, _, _ in tree.blocks]
+
+        whole = sum(len(text) for _, _, text in tree.blocks)
+        if 10 * sum(len(text) for c, (_, _, text) in zip(changing, tree.blocks) if c) < whole:
+            changing = [True] * len(tree.blocks)  # the host's pages are copies, which tell nothing
+
+    # marked articles, each outermost one with all its text unless that never changes
+    outer = [tree.outermost(article) for _, article, _ in tree.blocks]
+    live = {a for a, c in zip(outer, changing) if c and a >= 0}
+    sizes = [len(text) if c else 0 for c, (_, _, text) in zip(changing, tree.blocks)]
+    if live and 2 * sum(n for n, a in zip(sizes, outer) if a in live) >= sum(sizes):
+        return "\n".join(text for a, (_, _, text) in zip(outer, tree.blocks) if a in live)
+    if template is None:
         return "\n".join(text for _, _, text in tree.blocks)
-    counterparts = aligned(tree.skeleton(), template)
     top = article_node(template, tuple((s["node"], s["chars"], s["constant"]) for s in slots))
-    constant = {s["node"] for s in slots if s["constant"]}
     kept = [False] * len(tree.nodes)
     for (parent, _), node in tree.nodes.items():
         kept[node] = parent >= 0 and kept[parent] or counterparts.get(node) == top
     if not any(kept):
         kept = [True] * len(kept)
-    return "\n".join(text for node, _, text in tree.blocks if kept[node] and counterparts.get(node) not in constant)
+    return "\n".join(text for c, (node, _, text) in zip(changing, tree.blocks) if kept[node] and c)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import html
 import json
 import os
+import random
 import re
 from collections import Counter
 
@@ -79,6 +80,65 @@ def test_simple_tree_matching():
     assert aligned(a, b) == {0: 0, 2: 1, 3: 4}
 
 
+def heaviest(a, b):
+    """Nodes in the largest match of two trees (label, children), by trying every order-keeping match of children."""
+    if a[0] != b[0]:
+        return 0
+
+    def lists(x, y):
+        if not x or not y:
+            return 0
+        return max(lists(x[1:], y), lists(x, y[1:]), heaviest(x[0], y[0]) + lists(x[1:], y[1:]))
+
+    return 1 + lists(a[1], b[1])
+
+
+def test_matches_are_the_largest():
+    rng = random.Random(5)
+
+    def grow(depth):
+        return [(label, grow(depth - 1)) for label in rng.sample("abcde", rng.randint(0, 4))] if depth else []
+
+    def flat(tree):
+        nodes = [(-1, tree[0])]
+        todo = [(0, child) for child in tree[1]]
+        while todo:
+            parent, (label, children) = todo.pop(0)
+            nodes.append((parent, label))
+            todo += [(len(nodes) - 1, c) for c in children]
+        return json.dumps(nodes)
+
+    for _ in range(200):
+        a, b = ("page", grow(3)), ("page", grow(3))
+        found = aligned(flat(a), flat(b))
+        assert len(found) == heaviest(a, b) and len(set(found.values())) == len(found)
+
+
+def test_pages_of_many_different_elements():
+    page = json.dumps([[-1, "page"]] + [[0, f"div.a{k}"] for k in range(30_000)])
+    assert len(aligned(page, page)) == 30_001
+
+
+def test_all_articles_of_a_page_count_if_their_text_changes(spark):
+    def story(i, n):
+        return f"<h1>Story {i}.{n}</h1><p>{f'Text {i} and {n}. ' * 9}</p>"
+
+    def text(i, n):
+        return f"Story {i}.{n}\n" + (f"Text {i} and {n}. " * 9).strip()
+
+    notice = "<article class=legal><p>All of this is ours.</p></article>"
+    pages, want = [], {}
+    for i in range(6):
+        pages.append((i, f"http://two.example/{i}", f"<body>{notice}<div><article>{story(i, 1)}</article><article>{story(i, 2)}</article></div>"))
+        want[i] = f"{text(i, 1)}\n{text(i, 2)}"
+        pages.append((10 + i, f"http://teaser.example/{i}", f"<body><article class=teaser>Read also this</article><div class=x>{story(i, 1)}</div>"))
+        want[10 + i] = text(i, 1)
+        pages.append((20 + i, f"http://copies.example/{i}", f"<body><div>{i}</div><article>{story(0, 1)}</article>"))
+        want[20 + i] = text(0, 1)
+    out = extract_articles(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in out} == want
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (None, "http://a.b/c", ""), (2, "no address", "plain &lt;text"),
             (3, "http://a.b/", "<p>" + "long " * 100_000), (4, "http://a.b/", "<div>" * 3000 + "deep")]
