@@ -17,7 +17,7 @@ from paddock.operators.dims import attach_label, nationality_table
 from paddock.plans import tiers
 from paddock.plans.statistics import session_facts_of
 from paddock.sources.storage import materialized
-from paddock.sources.tables import Tables
+from paddock.sources.tables import SessionTables, Tables
 
 S = "session_uid"
 CAR = ["session_uid", "car_idx"]
@@ -87,13 +87,22 @@ def fastest_lap_gaps(spark: SparkSession, root: str) -> DataFrame:
         "position", "position_text")
 
 
+#: Session ids that may be broadcast, at about 50 bytes each; more are joined by a shuffle.
+BROADCAST_SESSIONS = 1_000_000
+
+
+def few_sessions(sessions: DataFrame) -> DataFrame:
+    """The ids of ``sessions``, stored, and broadcast if there are few."""
+    chosen = materialized(sessions.select(S))
+    return F.broadcast(chosen) if chosen.count() <= BROADCAST_SESSIONS else chosen
+
+
 def race_total_time(spark: SparkSession, root: str) -> DataFrame:
     """Per car of race sessions: laps, penalties, total and elapsed race time."""
     t = Tables(spark, root)
     facts = session_facts_of(tiers.incident_session_packets(t))
-    races = facts.where(F.col("session_type").isin(*RACE_TYPES)).select(S)
-    samples = tiers.lap_samples(t).join(races, S, "left_semi")
-    return L.race_total_time(samples)
+    races = few_sessions(facts.where(F.col("session_type").isin(*RACE_TYPES)))
+    return L.race_total_time(tiers.lap_samples(SessionTables(t, lambda df: df.join(races, S, "left_semi"))))
 
 
 # --- stints -------------------------------------------------------------------
@@ -128,7 +137,9 @@ def classification_base(t: Tables, race: bool) -> tuple[DataFrame, DataFrame]:
     """Roster cars of race (or non-race) sessions with fastest lap, laps, penalty, stints."""
     facts = session_facts_of(tiers.incident_session_packets(t))
     is_race = F.col("session_type").isin(*RACE_TYPES)
-    chosen = facts.where(is_race if race else ~F.coalesce(is_race, F.lit(False))).select(S)
+    chosen = few_sessions(facts.where(is_race if race else ~F.coalesce(is_race, F.lit(False))))
+    if not tiers.is_thinned(t):
+        t = SessionTables(t, lambda df: df.join(chosen, S, "left_semi"))
     samples = materialized(tiers.lap_samples(t).join(chosen, S, "left_semi"))
     roster = roster_of(t).join(chosen, S, "left_semi")
     dfl = L.driver_fastest_lap(samples).select(*CAR, "fastest_lap", "fastest_lap_text")

@@ -26,7 +26,7 @@ from paddock.plans import tiers
 from paddock.plans.reports import field_laps_of
 from paddock.plans.statistics import session_facts_of, statistics_of
 from paddock.sources.storage import materialized
-from paddock.sources.tables import Tables
+from paddock.sources.tables import SessionTables, Tables
 
 S = "session_uid"
 PAGE_SIZE = 10
@@ -181,18 +181,15 @@ def session_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_lookup_for(spark: SparkSession, root: str, session_uid: str) -> DataFrame:
-    """Serving-tier lap samples of one session, the id bound as a query parameter."""
-    samples = tiers.lap_samples(Tables(spark, root))
-    return spark.sql(
-        "SELECT ingest_seq, car_idx, frame_id, current_lap_num, current_lap_time "
-        "FROM {samples} WHERE session_uid = :sid",
-        args={"sid": session_uid}, samples=samples,
-    )
+    """Serving-tier lap samples of one session; the id is a value that every scan filters by."""
+    one = SessionTables(Tables(spark, root), lambda df: df.where(F.col(S) == F.lit(session_uid)))
+    return tiers.lap_samples(one).select("ingest_seq", "car_idx", "frame_id", "current_lap_num", "current_lap_time")
 
 
 def session_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Parameterised lookup for the newest session (its id read as one value)."""
-    newest = latest_session(spark, root).select(S).first()
+    """Lap samples of the session that started last, the first id of equals."""
+    facts = session_facts_of(tiers.incident_session_packets(Tables(spark, root)))
+    newest = facts.orderBy(F.col("session_start").desc_nulls_last(), S).select(S).first()
     return session_lookup_for(spark, root, newest[0] if newest else "")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +39,21 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+class SessionTables(Tables):
+    """The tables of another :class:`Tables`, of which ``keep`` picks some sessions.
+
+    Nothing in a report crosses sessions, so picking them at the source saves
+    the work on all others.
+    """
+
+    def __init__(self, tables: Tables, keep: Callable[[DataFrame], DataFrame]):
+        super().__init__(tables.spark, tables.root)
+        self._tables, self._keep = tables, keep
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        df = getattr(self._tables, name)
+        return self._keep(df) if "session_uid" in df.columns else df

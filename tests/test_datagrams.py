@@ -11,6 +11,8 @@ import pytest
 from paddock.plans import datagrams
 from paddock.sources.binary import LAYOUTS_2019, WHEELS, decode_packets, rejected
 
+from .builders import session_packet, session_packets
+
 T0 = datetime(2026, 3, 2, 12, 0, 0)
 
 
@@ -75,3 +77,29 @@ def test_traces_follow_the_lap_packets(spark, data_dir):
     for r in rows[:2000]:
         cars = known.get((r.session_uid, r.frame_id))
         assert cars is None or cars[r.car_idx].current_lap_num == r.lap
+
+
+def test_corner_speeds(spark, tmp_path):
+    root, lap_layout, car_layout = str(tmp_path), LAYOUTS_2019[2], LAYOUTS_2019[6]
+    # session, frame, clock, then lap, metres, speed and pit status of the cars in slots 0 and 1
+    driven = [(1, 1, 1.0, (1, 10, 200, 0), (1, 20, 150, 0)), (1, 2, 2.0, (1, 90, 180, 0), (1, 120, 90, 0)),
+              (1, 3, 3.0, (1, 150, 10, 0), (1, 130, 5, 1)),  # undone by the flashback at frame 4; in the pits
+              (1, 4, 2.5, (1, 160, 100, 0), (1, 140, 110, 0)), (1, 5, 9.0, (2, 50, 220, 0), (2, 900, 1, 0)),
+              (2, 1, 1.0, (1, 40, 210, 0), (0, 0, 300, 0)), (3, 1, 1.0, (1, 40, 400, 0), (0, 0, 0, 0))]
+    rows = []
+    for session, frame, clock, *cars in driven:
+        for layout in (lap_layout, car_layout):
+            packet = np.zeros(1, layout.dtype)
+            for name, value in (("packet_id", layout.packet_id), ("session_uid", session), ("frame_id", frame), ("session_time", clock)):
+                packet["header"][name] = value
+            for slot, (lap, metres, speed, pit) in enumerate(cars):
+                values = {"current_lap_num": lap, "lap_distance": metres, "pit_status": pit} if layout is lap_layout else {"speed": speed}
+                for name, value in values.items():
+                    packet["cars"][0, slot][name] = value
+            rows.append((len(rows), "c", T0, packet.tobytes()))
+    spark.createDataFrame(rows, "ingest_seq bigint, capture_id string, publish_time timestamp, payload binary").write.parquet(f"{root}/datagrams.parquet")
+    sessions = [session_packet(k, str(k), 1, 1, track_id=7, track_length=500) for k in (1, 2)]
+    session_packets(spark, sessions).write.parquet(f"{root}/session_packets.parquet")
+    got = {(r.session_uid, r.car_idx, r.stretch): (r.track_id, r.passes, r.min_speed, r.gap) for r in datagrams.corner_speeds(spark, root).collect()}
+    assert got == {("1", 0, 0): (7, 2, 200.0, -10.0), ("1", 0, 1): (7, 1, 100.0, 0.0), ("1", 1, 0): (7, 1, 150.0, -60.0),
+                   ("1", 1, 1): (7, 1, 90.0, -10.0), ("2", 0, 0): (7, 1, 210.0, 0.0)}
