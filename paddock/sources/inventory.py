@@ -84,34 +84,34 @@ def parse_payload(text: str | None) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-OUTPUT_SCHEMA = "packet_id bigint, path string, kind string, payloads bigint"
+OUTPUT_SCHEMA = "capture_id string, packet_id bigint, path string, kind string, payloads bigint"
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen: Counter = Counter()
-        for text in batch.column("packet_encoded").to_pylist():
+        for capture, text in zip(batch.column("capture_id").to_pylist(), batch.column("packet_encoded").to_pylist()):
             payload = parse_payload(text)
             header = payload.get("header") if payload else None
             pid = header.get("packetId") if isinstance(header, dict) else None
             if isinstance(pid, int) and not isinstance(pid, bool) and abs(pid) < 2**63:
-                seen.update((pid, *found) for found in field_paths(payload))
-        keys = zip(*seen) if seen else [[]] * 3
-        kinds = [pa.int64(), pa.string(), pa.string()]
+                seen.update((capture, pid, *found) for found in field_paths(payload))
+        keys = zip(*seen) if seen else [[]] * 4
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.string()]
         yield pa.RecordBatch.from_arrays(
             [*(pa.array(c, k) for c, k in zip(keys, kinds)), pa.array(seen.values(), pa.int64())],
-            names=["packet_id", "path", "kind", "payloads"])
+            names=["capture_id", "packet_id", "path", "kind", "payloads"])
 
 
 def counted_paths(raw: DataFrame) -> DataFrame:
-    """Payloads per packet id, path and kind, partly summed.
+    """Payloads per capture, packet id, path and kind, partly summed.
 
     Repeated records count once; each task counts its payloads before anything
     else is shuffled.  Packet ids beyond 64 bits are passed over.
     """
     # Ship this module's helpers with the task, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return drop_exact_repeats(raw.select("ingest_seq", "packet_encoded")).mapInArrow(_count_batches, OUTPUT_SCHEMA)
+    return drop_exact_repeats(raw.select("ingest_seq", "capture_id", "packet_encoded")).mapInArrow(_count_batches, OUTPUT_SCHEMA)
 
 
 def field_inventory(raw: DataFrame) -> DataFrame:
@@ -120,6 +120,13 @@ def field_inventory(raw: DataFrame) -> DataFrame:
         F.sum("payloads").alias("payloads"))
 
 
+def path_kinds() -> dict[str, Column]:
+    """By name, whether a row of :func:`counted_paths` tells that its path holds such values."""
+    kind = F.col("kind")
+    return {"object": kind == "object", "array": kind == "array", "boolean": kind == "boolean", "numeric": kind.isin("integer", "number"),
+            "fraction": kind == "number", "number_text": kind == "string", "text": kind == TEXT}
+
+
 def leaf_types(raw: DataFrame) -> DataFrame:
     """The type of every leaf, a value that is neither object nor list, over all payloads.
 
@@ -128,13 +135,12 @@ def leaf_types(raw: DataFrame) -> DataFrame:
     only nulls, is ``string``, and nothing below it is listed.  Session ids are
     ``string`` and lap times of events ``double`` whatever they hold.
     """
-    def has(*kinds: str) -> Column:
-        return F.max(F.col("kind").isin(*kinds))
+    return typed_leaves(counted_paths(raw).groupBy("packet_id", "path").agg(
+        *(F.max(holds).alias(name) for name, holds in path_kinds().items())), ["packet_id"])
+
 
-    paths = counted_paths(raw).groupBy("packet_id", "path").agg(
-        has("object").alias("object"), has("array").alias("array"), has("boolean").alias("boolean"),
-        has("integer", "number").alias("numeric"), has("number").alias("fraction"),
-        has("string").alias("number_text"), has(TEXT).alias("text"))
+def typed_leaves(paths: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, path, type`` of the leaves among ``paths``, which have a column for each of :func:`path_kinds`."""
     value = F.col("boolean") | F.col("numeric") | F.col("number_text")
     shapes = F.col("object").cast("int") + F.col("array").cast("int") + value.cast("int")
     kind = (F.when(F.col("path") == "header.sessionUID", "string").when(F.col("path") == "lapTime", "double")
@@ -142,12 +148,12 @@ def leaf_types(raw: DataFrame) -> DataFrame:
             .when(F.col("boolean"), F.when(F.col("numeric") | F.col("number_text"), "string").otherwise("boolean"))
             .when(F.col("numeric"), F.when(F.col("fraction") | F.col("number_text"), "double").otherwise("bigint"))
             .otherwise("string"))
-    leaves = paths.where((shapes > 1) | ~(F.col("object") | F.col("array"))).select("packet_id", "path", kind.alias("type"))
-    mixed = paths.where(shapes > 1).select("packet_id", F.col("path").alias("above"))
+    leaves = paths.where((shapes > 1) | ~(F.col("object") | F.col("array"))).select(*keys, "path", kind.alias("type"))
+    mixed = paths.where(shapes > 1).select(*keys, F.col("path").alias("above"))
     # every shorter path that ends before a '.' or '[]' lies above
     steps = F.split(F.regexp_replace("path", r"\[\]", ".[]"), r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.replace(
         F.array_join(F.slice(steps, F.lit(1), n), "."), F.lit(".[]"), F.lit("[]")))
-    below = (leaves.select("packet_id", "path", F.explode(above).alias("above")).where("above != path")
-             .join(mixed, ["packet_id", "above"]).select("packet_id", "path").distinct())
-    return leaves.join(below, ["packet_id", "path"], "left_anti")
+    below = (leaves.select(*keys, "path", F.explode(above).alias("above")).where("above != path")
+             .join(mixed, [*keys, "above"]).select(*keys, "path").distinct())
+    return leaves.join(below, [*keys, "path"], "left_anti")
