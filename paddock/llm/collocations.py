@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +33,6 @@ TASK_WORDS, UNION_PATHS = 2_000_000, 4_000_000
 #: Characters of text for each range of the union.
 RANGE_CHARS = 20_000_000
 
-#: Columns of an automaton: its words, the arcs of each level as labels and numbers of arcs that follow each, and weights.
-AUTOMATON = ("range int, lang string, words array<string>, first array<int>, firsts array<int>, second array<int>, "
-             "seconds array<int>, third array<int>, weight array<bigint>")
-
-
 class Numbers(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -68,23 +64,30 @@ def changes(columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def automaton(paths: np.ndarray, weight: np.ndarray, words: np.ndarray) -> list:
-    """Sorted ``paths`` as the arcs of each level: labels, and how many arcs follow each."""
-    used, labels = np.unique(paths, return_inverse=True)
-    labels = labels.reshape(paths.shape)
-    first, second = changes(labels[:1]), changes(labels[:2])
-    return [words[used], labels[0][first], np.diff(np.append(np.searchsorted(second, first), len(second))),
-            labels[1][second], np.diff(np.append(second, labels.shape[1])), labels[2], weight]
-
+def packed(paths: np.ndarray, weight: np.ndarray, words: list[bytes]) -> tuple[bytes, bytes]:
+    """The automaton of sorted ``paths``: its words in order, and its arcs.
 
-def all_paths(first: np.ndarray, firsts: np.ndarray, second: np.ndarray, seconds: np.ndarray, third: np.ndarray) -> np.ndarray:
-    """The paths of an automaton."""
-    return np.stack([np.repeat(np.repeat(first, firsts), seconds), np.repeat(second, seconds), third])
+    Each level has the labels of its arcs and how many arcs follow each; the last
+    one has the weights.  All are small numbers, so that their bytes of one rank
+    stand together, most of them 0.
+    """
+    used, labels = np.unique(paths, return_inverse=True)
+    first, second, third = labels.reshape(paths.shape)
+    pairs = changes(paths[:2])
+    starts = np.flatnonzero(np.diff(first[pairs], prepend=-1))
+    levels = [first[pairs][starts], np.diff(np.append(starts, len(pairs))), second[pairs], np.diff(np.append(pairs, len(third))), third, weight]
+    numbers = np.concatenate([[len(starts), len(pairs), len(third)], *levels]).astype("<u4")
+    return (zstandard.compress(b"\n".join(words[k] for k in used.tolist()), 1),
+            zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1))
 
 
-def lists(columns: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
-    """One list for each array."""
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, columns)]), pa.int32()), pa.array(np.concatenate(columns), kind))
+def unpacked(words: bytes, arcs: bytes) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Words, paths and weights of an automaton."""
+    numbers = np.frombuffer(zstandard.decompress(arcs), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    n, m, k = numbers[:3].tolist()
+    first, firsts, second, seconds, third, weight = np.split(numbers[3:], np.cumsum([n, n, m, m, k]))
+    paths = np.stack([np.repeat(np.repeat(first, firsts), seconds), np.repeat(second, seconds), third])
+    return zstandard.decompress(words).decode("utf-8", "replace").split("\n"), paths, weight
 
 
 def word_paths(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,23 +110,23 @@ def shard_automata(documents: DataFrame, ranges: int, task_words: int = TASK_WOR
     """The texts of each task as automata, one for each language and range of first words."""
 
     def build(seen: dict[str, list[np.ndarray]], known: Numbers) -> Iterator[pa.RecordBatch]:
-        words = np.array(["", *(w.decode("utf-8", "replace") for w in known if w != BREAK)], object)
-        hashes = np.array([0, *(xxhash.xxh64_intdigest(w) for w in known if w != BREAK)], np.uint64)
+        words = [b"", *sorted(known.keys() - {BREAK})]
+        rank = np.zeros(len(words), np.int64)
+        rank[[known[w] for w in words[1:]]] = np.arange(1, len(words))
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
         rows = []
         for lang, ids in seen.items():
-            paths, weight = word_paths(np.concatenate(ids))
+            paths, weight = word_paths(rank[np.concatenate(ids)])
             spread = mix(hashes[paths[0]] * np.uint64(0x9E3779B97F4A7C15) + hashes[paths[1]])
             part = ((spread >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.uint16 if ranges < 65536 else np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.append(0, np.cumsum(np.bincount(part, minlength=ranges)))
-            rows += [(k, lang, *automaton(paths[:, order[a:b]], weight[order[a:b]], words))
+            rows += [(k, lang, *packed(paths[:, order[a:b]], weight[order[a:b]], words))
                      for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-        names = ["range", "lang", "words", "first", "firsts", "second", "seconds", "third", "weight"]
-        for at in range(0, len(rows), 50):
-            part, lang, *levels = zip(*rows[at:at + 50])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part, pa.int32()), pa.array(lang), lists(levels[0], pa.string()),
-                 *(lists(c, pa.int32()) for c in levels[1:-1]), lists(levels[-1], pa.int64())], names=names)
+        for at in range(0, len(rows), 500):
+            kinds = [pa.int32(), pa.string(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[at:at + 500]), kinds)],
+                                             names=["range", "lang", "words", "arcs"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Numbers({BREAK: 0})
@@ -139,7 +142,7 @@ def shard_automata(documents: DataFrame, ranges: int, task_words: int = TASK_WOR
                     seen.clear()
         yield from build(seen, known)
 
-    return documents.mapInArrow(read, AUTOMATON)
+    return documents.mapInArrow(read, "range int, lang string, words binary, arcs binary")
 
 
 def frequent_phrases(automata: DataFrame, ranges: int, least_count: int, union_paths: int = UNION_PATHS) -> DataFrame:
@@ -156,11 +159,10 @@ def frequent_phrases(automata: DataFrame, ranges: int, least_count: int, union_p
 
         limit = union_paths
         for batch in batches:
-            for k in range(batch.num_rows):
-                lang, words = batch.column(1)[k].as_py(), batch.column(2)[k].values.to_numpy(zero_copy_only=False)
+            for lang, words, arcs in zip(*(c.to_pylist() for c in batch.columns)):
+                words, paths, weight = unpacked(words, arcs)
                 names = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                first, firsts, second, seconds, third, weight = (batch.column(c)[k].values.to_numpy() for c in range(3, 9))
-                parts[lang].append((names[all_paths(first, firsts, second, seconds, third)], weight))
+                parts[lang].append((names[paths], weight))
                 size += len(weight)
                 if size > limit:
                     size = fold()
@@ -180,8 +182,8 @@ def frequent_phrases(automata: DataFrame, ranges: int, least_count: int, union_p
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase)), pa.array(phrase, pa.string()), pa.array(number, pa.int64())],
                                              names=["lang", "phrase", "n"])
 
-    return automata.repartitionById(ranges, "range").drop("range").select(
-        F.lit(0), "*").mapInArrow(unite, "lang string, phrase string, n bigint")
+    return automata.repartitionById(ranges, "range").select("lang", "words", "arcs").mapInArrow(
+        unite, "lang string, phrase string, n bigint")
 
 
 def collocations(documents: DataFrame, least_count: int = 10, top: int = 2000, most_inside: int = 50) -> DataFrame:
