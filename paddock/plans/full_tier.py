@@ -25,9 +25,9 @@ def clean_lap_samples(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def car_status_wheels(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned car-status slots with the four tyre wear and damage values named."""
-    pk = drop_exact_repeats(Tables(spark, root).car_status_packets)
+def status_wheels(t: Tables) -> DataFrame:
+    """Cleaned car-status slots of ``t`` with the four tyre wear and damage values named."""
+    pk = drop_exact_repeats(t.car_status_packets)
     slots = pk.select("ingest_seq", "session_uid", "frame_id", "session_time",
                       F.inline(car_status_slots(pk)))
     wheels = [F.col(f"tyres_{kind}")[w].alias(f"{short}_{w}")
@@ -37,6 +37,11 @@ def car_status_wheels(spark: SparkSession, root: str) -> DataFrame:
                         "tyre_visual_compound", "fuel_in_tank", *wheels)
 
 
+def car_status_wheels(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned car-status slot with the wear and damage of each wheel."""
+    return status_wheels(Tables(spark, root))
+
+
 def clean_session_packets(spark: SparkSession, root: str) -> DataFrame:
     """Session packets with empty marshal zones removed and the flags listed in track order."""
     pk = drop_exact_repeats(Tables(spark, root).session_packets)

@@ -35,9 +35,10 @@ ARCHIVE_SCHEMA = T.StructType([
 COUNTS_SCHEMA = "capture_id string, window_start timestamp, window_end timestamp, packets bigint"
 
 
-def read_packet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw records as a stream from Parquet files at ``path`` (a folder or one file)."""
-    reader = spark.readStream.schema(RAW_PACKETS)
+def read_packet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       schema: T.StructType = RAW_PACKETS) -> DataFrame:
+    """Raw records, or rows of another ``schema``, as a stream from Parquet files at ``path`` (a folder or one file)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, path):
