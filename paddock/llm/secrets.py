@@ -7,6 +7,8 @@ lies after the last character.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,27 @@ SCOPE = 200
 SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
 
 
+#: Spans handled together, so that long texts with many secrets take time in proportion.
+BLOCK = 128
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def blocks(items: Column) -> Column:
+    """``items`` in arrays of at most ``BLOCK``; one empty array if there are none."""
+    return bound(items, lambda all_: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(BLOCK)), lambda k: F.slice(all_, k, F.lit(BLOCK))))
+
+
 def matches(text: Column, pattern: str, kind: str, rank: int, keep=None) -> Column:
     """Spans of the leftmost non-overlapping matches, each test by ``keep`` passed."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # what split leaves between the matches gives the distance from one to the next
     steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
                        lambda gap, match: F.struct(F.length(gap).cast("bigint").alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(done: Column, one: Column) -> Column:
         first = done["at"] + one["gap"]
@@ -46,7 +62,13 @@ def matches(text: Column, pattern: str, kind: str, rank: int, keep=None) -> Colu
         more = F.array(span) if keep is None else F.when(keep(one["match"]), F.array(span)).otherwise(F.array())
         return F.struct(end.alias("at"), F.concat(done["spans"], more.cast(SPANS)).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda done: done["spans"])).otherwise(
+    def block_step(done: Column, block: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        return bound(F.aggregate(block, start, step), lambda own: F.struct(
+            own["at"].alias("at"), F.concat(done["spans"], F.array(own["spans"])).alias("spans")))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans"))
+    return F.when(text.rlike(pattern), F.aggregate(blocks(steps), start, block_step, lambda done: F.flatten(done["spans"]))).otherwise(
         F.array().cast(SPANS))
 
 
@@ -55,19 +77,34 @@ def linked(base: Column, weak: Column) -> Column:
 
     An identifier needs a secret, a secret an identifier, and an endpoint both,
     each at most ``SCOPE`` away.  Weak parts inside a base span are left out.
+    Both sides are sorted by start and cut into blocks; parts are compared
+    only where their blocks come within ``SCOPE`` of each other.
     """
     role = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-    parts = F.concat(F.transform(base, lambda s: s.withField("kind", role[s["kind"]])), weak)
+    parts = F.array_sort(F.concat(F.transform(base, lambda s: s.withField("kind", role[s["kind"]])), weak))
+
+    def reach(block: Column) -> Column:
+        return F.struct(F.get(block, F.lit(0))["start"].alias("start"), F.array_max(F.transform(block, lambda s: s["end"])).alias("end"),
+                        block.alias("parts"))
+
+    def around(block: Column, others: Column) -> Column:
+        near = F.filter(others, lambda o: (o["start"] <= block["end"] + SCOPE) & (o["end"] + SCOPE >= block["start"]))
+        return F.struct(block["parts"].alias("weak"), F.flatten(F.transform(near, lambda o: o["parts"])).alias("parts"))
 
-    def near(one: Column, kind: str) -> Column:
-        return F.exists(parts, lambda p: (p["kind"] == kind) & (p["start"] <= one["end"] + SCOPE)
-                        & (p["end"] + SCOPE >= one["start"])
-                        & ((p["start"] >= one["end"]) | (p["end"] <= one["start"])))
+    def complete(block: Column) -> Column:
+        def near(one: Column, kind: str) -> Column:
+            return F.exists(block["parts"], lambda p: (p["kind"] == kind) & (p["start"] <= one["end"] + SCOPE)
+                            & (p["end"] + SCOPE >= one["start"])
+                            & ((p["start"] >= one["end"]) | (p["end"] <= one["start"])))
 
-    free = F.filter(weak, lambda w: ~F.exists(base, lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-    return F.filter(free, lambda w: F.when(w["kind"] == "identifier", near(w, "secret"))
-                    .when(w["kind"] == "secret", near(w, "identifier"))
-                    .otherwise(near(w, "secret") & near(w, "identifier")))
+        free = F.filter(block["weak"], lambda w: ~F.exists(block["parts"], lambda b: (b["rank"] < len(BASE)) & (b["start"] < w["end"])
+                                                           & (w["start"] < b["end"])))
+        return F.filter(free, lambda w: F.when(w["kind"] == "identifier", near(w, "secret"))
+                        .when(w["kind"] == "secret", near(w, "identifier"))
+                        .otherwise(near(w, "secret") & near(w, "identifier")))
+
+    return bound(F.transform(blocks(parts), reach), lambda others: F.flatten(F.transform(F.transform(
+        F.transform(blocks(F.array_sort(weak)), reach), lambda block: around(block, others)), complete)))
 
 
 def with_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -97,17 +134,28 @@ def described(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with ``mark`` in place of each span; overlapping spans share one mark."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["out"])
-                        .otherwise(F.concat(done["out"], gap, F.lit(mark))).alias("out"))
+    """``text`` with ``mark`` in place of each span; overlapping spans share one mark.
 
-    return F.aggregate(spans, start, step, lambda done: F.concat(
-        done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+    Spans are sorted by start.  Each block of them cuts its own stretch off the
+    text, so that a place is not searched from the start of a long text each time.
+    """
+    def block_step(done: Column, block: Column) -> Column:
+        end = F.greatest(done["at"], F.coalesce(F.array_max(F.transform(block, lambda s: s["end"])), F.lit(0)))
+        own = F.substring(done["rest"], F.lit(1), (end - done["at"]).cast("int"))
+        rest = F.substring(done["rest"], (end - done["at"] + 1).cast("int"), F.length(done["rest"]))
+
+        def step(out: Column, span: Column) -> Column:
+            gap = F.substring(out["own"], (out["at"] - done["at"] + 1).cast("int"), (span["start"] - out["at"]).cast("int"))
+            return F.struct(F.greatest(out["at"], span["end"]).alias("at"), out["own"].alias("own"),
+                            F.when(span["start"] < out["at"], out["out"])
+                            .otherwise(F.concat(out["out"], gap, F.lit(mark))).alias("out"))
+
+        start = F.struct(done["at"].alias("at"), own.alias("own"), F.lit("").alias("out"))
+        return F.struct(end.alias("at"), rest.alias("rest"),
+                        F.concat(done["out"], F.array(F.aggregate(block, start, step, lambda out: out["out"]))).alias("out"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), text.alias("rest"), F.array().cast("array<string>").alias("out"))
+    return F.aggregate(blocks(spans), start, block_step, lambda done: F.concat(F.array_join(done["out"], ""), done["rest"]))
 
 
 def secret_spans(documents: DataFrame) -> DataFrame:
