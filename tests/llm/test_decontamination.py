@@ -85,3 +85,10 @@ def test_short_items_are_whole_lines(spark):
     texts = ["Intro\nname  the capital: of france\r\nmore", "Name the capital of France and Spain", "I like Paris.", "\nParis.", "", None, "so\nlong", "So long"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks(documents, benchmark).collect()} == {(0, 1), (3, 2), (7, None)}
+
+
+def test_long_text_full_of_leaks_needs_little_memory(spark):
+    item = " ".join(f"w{i}" for i in range(40))
+    documents = spark.createDataFrame([(1, f"{item} " * 200)], "doc_id int, text string")
+    found = benchmark_leaks(documents, spark.createDataFrame([(5, item)], "item_id int, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.share, r.word) for r in found] == [(1, 5, 1.0, 0)]
