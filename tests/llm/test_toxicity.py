@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 
+from paddock.llm import toxicity
 from paddock.llm.toxicity import ToxicityModel, fit, score_documents, train
 
 
@@ -31,6 +32,14 @@ def test_naming_a_group_does_not_raise_the_score(spark):
     assert abs(model.score("the muslims") - model.score("the christians")) < 0.05
 
 
+def test_counts_handed_on_in_parts_give_the_same_model(spark, monkeypatch):
+    rows = [(i, f"{'you idiots' if i % 2 else 'good day'} word{i % 7} more{i % 5}", i % 2) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int").coalesce(1)
+    whole = train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    monkeypatch.setattr(toxicity, "COUNTED_FEATURES", 20)
+    assert train(table.select("doc_id", "text"), table.select("doc_id", "toxic")) == whole != ToxicityModel({}, 0.0)
+
+
 def test_penalty_brings_swapped_weights_together():
     rows, columns = np.arange(40), np.repeat([0, 1], 20)
     toxic = np.repeat([1, 0], 20)
