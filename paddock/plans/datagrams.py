@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.cleaning import first_slot_when
-from paddock.operators.ordering import drop_exact_repeats
+from paddock.operators.ordering import drop_exact_repeats, without_undone
 from paddock.operators.packets import TIME_TRIAL, first_session_type
 from paddock.operators.thinning import downsample_per_second
 from paddock.plans import tiers
@@ -102,9 +102,7 @@ def corner_speeds(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     laps = lap_traces(t.datagrams, "pit_status")
-    onward = Window.partitionBy(S, "car_idx").orderBy("frame_id").rowsBetween(1, Window.unboundedFollowing)
-    driven = laps.withColumn("later", F.min("session_time").over(onward)).where(
-        (F.col("later").isNull() | (F.col("later") >= F.col("session_time"))) & (F.col("pit_status") == 0))
+    driven = without_undone(laps).where("pit_status = 0")
     facts = session_facts_of(tiers.incident_session_packets(t)).select(S, "track_id", "track_length")
     passes = (driven.join(facts, S).where(F.col("lap_distance").between(0, F.col("track_length")))
               .groupBy(S, "car_idx", "track_id", "lap", F.floor(F.col("lap_distance") / STRETCH).alias("stretch"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ordering import order_key, ordered
+from paddock.operators.ordering import order_key, ordered, without_undone
 from paddock.operators.packets import first_session_type
 from paddock.plans import history, tiers
 from paddock.plans.reports import RACE_TYPES
@@ -24,13 +24,6 @@ def races_of(t: Tables) -> Tables:
     return SessionTables(t, lambda df: df.join(races, S, "left_semi"))
 
 
-def without_undone(samples: DataFrame) -> DataFrame:
-    """The samples that no flashback undid: no later frame of the car has an earlier clock."""
-    later = Window.partitionBy(*CAR).orderBy("frame_id").rangeBetween(1, Window.unboundedFollowing)
-    return samples.withColumn("_later", F.min("session_time").over(later)).where(
-        F.col("_later").isNull() | (F.col("_later") >= F.col("session_time"))).drop("_later")
-
-
 def passes_between(samples: DataFrame) -> DataFrame:
     """Who passed whom from one packet of a session to the next, both cars out of the pits.
 
@@ -55,7 +48,7 @@ def passes_between(samples: DataFrame) -> DataFrame:
 def overtakes(spark: SparkSession, root: str) -> DataFrame:
     """Every overtake on the track in all races: who passed whom, on which lap and where."""
     fields = ["current_lap_num", "lap_distance", "car_position", "pit_status"]
-    return passes_between(without_undone(tiers.clean_lap_samples(races_of(Tables(spark, root)), fields)))
+    return passes_between(tiers.driven_lap_samples(races_of(Tables(spark, root)), fields))
 
 
 def times_at_marks(samples: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -87,16 +80,23 @@ def fastest_laps(samples: DataFrame) -> DataFrame:
         S, F.col("f.car_idx").alias("car_idx"), F.col("f.current_lap_num").alias("lap"))
 
 
+def losses_at_marks(marks: DataFrame, fastest: DataFrame) -> DataFrame:
+    """What each lap has lost at each mark that the session's ``fastest`` lap has too."""
+    lead = fastest.select(S, F.col("car_idx").alias("_car"), F.col("lap").alias("_lap"))
+    leads = (F.col("car_idx") == F.col("_car")) & (F.col("lap") == F.col("_lap"))
+    best = F.min(F.when(leads, F.col("elapsed"))).over(Window.partitionBy(S, "distance"))
+    return marks.join(lead, S).withColumn("_best", best).where("_best is not null").select(
+        *CAR, "lap", "distance", "elapsed", (F.col("elapsed") - F.col("_best")).alias("loss"))
+
+
 def lap_time_loss(spark: SparkSession, root: str) -> DataFrame:
     """Time that each lap has lost, at marks along the track, against the session's fastest lap."""
     t = Tables(spark, root)
-    samples = without_undone(tiers.clean_lap_samples(
-        t, ["current_lap_num", "current_lap_time", "lap_distance", "last_lap_time"])).where(
+    samples = tiers.driven_lap_samples(
+        t, ["current_lap_num", "current_lap_time", "lap_distance", "last_lap_time"]).where(
         "current_lap_num is not null and current_lap_time is not null and lap_distance is not null")
     marks = times_at_marks(samples, session_facts_of(tiers.incident_session_packets(t)).select(S, "track_length"))
-    best = marks.join(fastest_laps(samples), [*CAR, "lap"], "left_semi").select(S, "distance", F.col("elapsed").alias("best"))
-    return marks.join(best, [S, "distance"]).select(
-        *CAR, "lap", "distance", "elapsed", (F.col("elapsed") - F.col("best")).alias("loss"))
+    return losses_at_marks(marks, fastest_laps(samples))
 
 
 def wear_cost(laps: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import labels
-from paddock.operators.ordering import global_position, order_key, ordered
+from paddock.operators.ordering import global_position, order_key, ordered, without_undone
 from paddock.plans import full_tier, reports, tiers
 from paddock.sources.tables import Tables
 
@@ -20,14 +20,12 @@ def stint_samples(samples: DataFrame) -> DataFrame:
     Driving that a flashback undid is left out: later frames of the car then
     have an earlier clock.  Every pit visit ends a stint, whatever tyres follow.
     """
-    later = Window.partitionBy(*CAR).orderBy("frame_id").rangeBetween(1, Window.unboundedFollowing)
-    driven = samples.where("pit_status is not null").withColumn("_later", F.min("session_time").over(later)).where(
-        F.col("_later").isNull() | (F.col("_later") >= F.col("session_time")))
+    driven = without_undone(samples.where("pit_status is not null"))
     w = ordered(*CAR)
     starts = (F.col("pit_status") <= 0) & F.coalesce(F.lag("pit_status").over(w) > 0, F.lit(True))
     return (driven.withColumn("_start", starts.cast("bigint"))
             .withColumn("stint_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .where("pit_status <= 0").drop("_start", "_later"))
+            .where("pit_status <= 0").drop("_start"))
 
 
 def stints_of(stint_rows: DataFrame, status: DataFrame) -> DataFrame:

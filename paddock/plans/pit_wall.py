@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paddock.operators.ordering import order_key
+from paddock.operators.ordering import order_key, without_undone
 from paddock.plans import full_tier, history, tiers
-from paddock.plans.driving import CAR, S, races_of, without_undone
+from paddock.plans.driving import CAR, S, races_of
 from paddock.schemas import TABLE_SCHEMAS
 from paddock.sources.storage import exists, job_folder
 from paddock.sources.tables import Tables, table_path

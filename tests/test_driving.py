@@ -1,10 +1,12 @@
 """Passes, time lost along the lap and tyre wear cost, against plain loops over made-up samples."""
 
 import random
+import time
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.plans import driving, tiers
 from paddock.sources.tables import Tables
@@ -62,6 +64,25 @@ def test_passes_equal_a_comparison_of_all_cars(samples):
     assert {(r.ingest_seq, r.car_idx, r.passed_car_idx, r.position) for r in got} == want
 
 
+def test_undone_driving_of_a_long_session_is_found_in_one_pass(spark):
+    """A car that goes back by 50 frames' time every 1000 frames, over some hours of play."""
+    frames = spark.range(300_000, numPartitions=1).select(
+        F.lit("long").alias("session_uid"), F.lit(3).alias("car_idx"), F.col("id").alias("frame_id"),
+        (F.col("id") - 50 * F.floor(F.col("id") / 1000)).cast("double").alias("session_time"))
+    begun = time.monotonic()
+    assert driving.without_undone(frames).count() == 300_000 - 49 * 299
+    assert time.monotonic() - begun < 40
+
+
+def test_losses_are_told_at_the_marks_of_the_fastest_lap(spark):
+    marks = spark.createDataFrame(
+        [("a", 0, 1, 100, 5.0), ("a", 0, 1, 200, 9.0), ("a", 1, 1, 100, 6.5), ("a", 1, 1, 300, 20.0), ("b", 0, 1, 100, 5.0)],
+        "session_uid string, car_idx int, lap bigint, distance bigint, elapsed double")
+    fastest = spark.createDataFrame([("a", 0, 1)], "session_uid string, car_idx int, lap bigint")
+    got = driving.losses_at_marks(marks, fastest).collect()
+    assert sorted((r.car_idx, r.distance, r.loss) for r in got) == [(0, 100, 0.0), (0, 200, 0.0), (1, 100, 1.5)]
+
+
 def test_times_at_marks_equal_a_walk_along_each_lap(spark, samples):
     table, rows = samples
     laps = {}
