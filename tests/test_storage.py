@@ -106,3 +106,13 @@ def test_datagrams_that_are_gone(spark, tmp_path):
 
     assert convert(rows) == {("a", 0): (1, 1), ("b", 5): (1, 1), ("a", 6): (1, 1), ("b", 6): (1, 1)}
     assert convert(rows[:1]) == {("a", 0): (1, 1)}
+
+
+def test_text_partitions_are_compressed_and_replaced_alone(spark, tmp_path):
+    folder = str(tmp_path / "lines")
+    rows = spark.range(2000).selectExpr("id % 2 AS part", "id", "'the same text in every line' AS text")
+    storage.write_partitions(rows, folder, ["part"], fmt="json")
+    storage.write_partitions(rows.where("part = 1 and id < 100"), folder, ["part"], fmt="json")
+    files = list((tmp_path / "lines").rglob("part-*"))
+    assert files and sum(f.stat().st_size for f in files) < 20_000
+    assert {r.part: r["count"] for r in spark.read.json(folder).groupBy("part").count().collect()} == {0: 1000, 1: 50}
