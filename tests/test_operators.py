@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from paddock.functions import formats, labels
-from paddock.operators import laps, thinning
+from paddock.operators import laps, ordering, thinning
 from paddock.operators.packets import clean_cars, explode_cars, with_session_type
 
 from .builders import (
@@ -204,3 +204,12 @@ def test_labels(spark):
     assert _one(spark, lambda c: labels.decode(c, labels.TYRES), 99, "bigint") == "99"
     assert _one(spark, labels.session_title, 9, "bigint") == "Hot Lap Qualification"
     assert _one(spark, labels.session_category, 0, "bigint") is None
+
+
+def test_rare_repeats_are_dropped_without_a_shuffle_of_other_rows(spark, monkeypatch):
+    rows = [(k, f"packet {k}") for k in (1, 2, 2, 2, 3, None, None, 4)]
+    table = spark.createDataFrame(rows, "ingest_seq bigint, text string")
+    want = sorted(set(rows), key=str)
+    assert sorted(map(tuple, ordering.drop_rare_repeats(table).collect()), key=str) == want
+    monkeypatch.setattr(ordering, "BROADCAST_REPEATS", 0)
+    assert sorted(map(tuple, ordering.drop_rare_repeats(table).collect()), key=str) == want
