@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from paddock.functions.cleaning import wheels_struct
 from paddock.operators import thinning
 from paddock.operators.ordering import ORD, drop_exact_repeats, global_position
-from paddock.operators.packets import LAP_FIELDS, car_status_slots, clean_zones, lap_samples_full
+from paddock.operators.packets import LAP_FIELDS, clean_zones, explode_slots, lap_samples_full
 from paddock.plans import tiers
 from paddock.sources.tables import Tables
 
@@ -28,11 +30,12 @@ def clean_lap_samples(spark: SparkSession, root: str) -> DataFrame:
 def status_wheels(t: Tables) -> DataFrame:
     """Cleaned car-status slots of ``t`` with the four tyre wear and damage values named."""
     pk = drop_exact_repeats(t.car_status_packets)
-    slots = pk.select("ingest_seq", "session_uid", "frame_id", "session_time",
-                      F.inline(car_status_slots(pk)))
-    wheels = [F.col(f"tyres_{kind}")[w].alias(f"{short}_{w}")
-              for kind, short in (("wear", "wear"), ("damage", "damage"))
-              for w in ("rl", "rr", "fl", "fr")]
+    kinds = {"wear": "tyres_wear", "damage": "tyres_damage"}
+    slots = explode_slots(pk, ["ingest_seq", "session_uid", "frame_id", "session_time"],
+                          ["tyre_visual_compound", "fuel_in_tank", *kinds.values()], trim_time_trial=False)
+    if isinstance(slots.schema["tyres_wear"].dataType, ArrayType):
+        slots = slots.withColumns({n: wheels_struct(F.col(n)) for n in kinds.values()})
+    wheels = [F.col(name)[w].alias(f"{short}_{w}") for short, name in kinds.items() for w in ("rl", "rr", "fl", "fr")]
     return slots.select("ingest_seq", "car_idx", "session_uid", "frame_id", "session_time",
                         "tyre_visual_compound", "fuel_in_tank", *wheels)
 

@@ -35,7 +35,8 @@ def stints_of(stint_rows: DataFrame, status: DataFrame) -> DataFrame:
         F.min_by(ends, order_key()).alias("a"), F.max_by(ends, order_key()).alias("b")).select(
         *CAR, "stint_no", F.col("a.frame_id").alias("first_frame"), F.col("b.frame_id").alias("last_frame"),
         F.col("a.current_lap_num").alias("first_lap"), F.col("b.current_lap_num").alias("last_lap"))
-    seen = status.join(stints.select(*CAR, "stint_no", "first_frame", "last_frame"), CAR).where(
+    # samples come out of packets of twenty cars: more rows than Spark expects when it looks for a side to broadcast
+    seen = status.hint("merge").join(stints.select(*CAR, "stint_no", "first_frame", "last_frame"), CAR).where(
         F.col("frame_id").between(F.col("first_frame"), F.col("last_frame")))
     tyres = seen.groupBy(*CAR, "stint_no").agg(F.max_by(F.struct("tyre_visual_compound"), order_key()).alias("t"))
     return stints.join(tyres, [*CAR, "stint_no"], "left").withColumn(
@@ -60,7 +61,7 @@ def tyre_age(spark: SparkSession, root: str) -> DataFrame:
     frames = rows.where("current_lap_num is not null").select(*CAR, "stint_no", lap, "frame_id").distinct()
     times = samples.where("last_lap_time > 0").groupBy(*CAR, (F.col("current_lap_num") - 1).alias("lap")).agg(
         F.max_by("last_lap_time", order_key()).alias("lap_time"))
-    wear = status.join(frames, [*CAR, "frame_id"]).groupBy(*CAR, "stint_no", "lap").agg(
+    wear = status.hint("merge").join(frames, [*CAR, "frame_id"]).groupBy(*CAR, "stint_no", "lap").agg(
         F.max_by(F.struct(*WEAR), order_key()).alias("wear"))
     stints = stints_of(rows, status).select(*CAR, "stint_no", "first_lap", "tyre")
     keys = [*CAR, "stint_no", "lap"]

@@ -117,3 +117,13 @@ def test_stints_leave_out_what_a_flashback_undid(spark):
     samples = spark.createDataFrame(rows, "session_uid string, car_idx int, frame_id bigint, session_time double, ingest_seq bigint, "
                                           "current_lap_num bigint, pit_status bigint")
     assert {(r.frame_id, r.stint_no) for r in history.stint_samples(samples).collect()} == {(0, 1), (4, 1), (5, 1), (7, 2)}
+
+
+def test_player_reports_thin_the_lap_packets_once(spark, season):
+    for report in (statistics.player_lap_records, statistics.full_lap_distance):
+        assert "explode(" not in report(spark, season)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_wear_samples_are_never_broadcast(spark, season):
+    plan = history.tyre_age(spark, season)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=merge") >= 2
