@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from paddock.functions.cleaning import wheels_struct
 from paddock.operators import thinning
 from paddock.operators.ordering import ORD, drop_exact_repeats, global_position
-from paddock.operators.packets import LAP_FIELDS, clean_zones, explode_slots, lap_samples_full
+from paddock.operators.packets import LAP_FIELDS, clean_zones, explode_arrays, lap_samples_full, slot_arrays
 from paddock.plans import tiers
 from paddock.sources.tables import Tables
 
@@ -27,17 +27,31 @@ def clean_lap_samples(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def status_wheels(t: Tables) -> DataFrame:
+STATUS_HEADER = ["ingest_seq", "session_uid", "frame_id", "session_time"]
+STATUS_FIELDS = ["tyre_visual_compound", "fuel_in_tank", "tyres_wear", "tyres_damage"]
+
+
+def status_packets(t: Tables, fields: list[str]) -> DataFrame:
+    """Car-status packets, repeats removed, with an array for each of the ``fields``."""
+    return drop_exact_repeats(slot_arrays(t.car_status_packets, STATUS_HEADER, fields))
+
+
+def wheels_of(packets: DataFrame, fields: list[str], others: list[str] = ()) -> DataFrame:
+    """Cleaned slots of :func:`status_packets` with the tyre wear and damage values named."""
+    slots = explode_arrays(packets, [*STATUS_HEADER, *others], fields, trim_time_trial=False)
+    named = []
+    for name in fields:
+        if name in ("tyres_wear", "tyres_damage"):
+            wheels = wheels_struct(F.col(name)) if isinstance(slots.schema[name].dataType, ArrayType) else F.col(name)
+            named += [wheels[w].alias(f"{name.removeprefix('tyres_')}_{w}") for w in ("rl", "rr", "fl", "fr")]
+        else:
+            named.append(F.col(name))
+    return slots.select("ingest_seq", "car_idx", "session_uid", "frame_id", "session_time", *named, *others)
+
+
+def status_wheels(t: Tables, fields: list[str] = STATUS_FIELDS) -> DataFrame:
     """Cleaned car-status slots of ``t`` with the four tyre wear and damage values named."""
-    pk = drop_exact_repeats(t.car_status_packets)
-    kinds = {"wear": "tyres_wear", "damage": "tyres_damage"}
-    slots = explode_slots(pk, ["ingest_seq", "session_uid", "frame_id", "session_time"],
-                          ["tyre_visual_compound", "fuel_in_tank", *kinds.values()], trim_time_trial=False)
-    if isinstance(slots.schema["tyres_wear"].dataType, ArrayType):
-        slots = slots.withColumns({n: wheels_struct(F.col(n)) for n in kinds.values()})
-    wheels = [F.col(name)[w].alias(f"{short}_{w}") for short, name in kinds.items() for w in ("rl", "rr", "fl", "fr")]
-    return slots.select("ingest_seq", "car_idx", "session_uid", "frame_id", "session_time",
-                        "tyre_visual_compound", "fuel_in_tank", *wheels)
+    return wheels_of(status_packets(t, fields), fields)
 
 
 def car_status_wheels(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from paddock.functions import labels
 from paddock.operators.ordering import global_position, order_key, ordered, without_undone
 from paddock.plans import full_tier, reports, tiers
+from paddock.sources.storage import materialized
 from paddock.sources.tables import Tables
 
 CAR = ["session_uid", "car_idx"]
+#: Stints that may be broadcast, at about 100 bytes each; more are joined by a shuffle.
+BROADCAST_STINTS = 2_000_000
 WEAR = ["wear_rl", "wear_rr", "wear_fl", "wear_fr"]
 
 
@@ -35,8 +38,11 @@ def stints_of(stint_rows: DataFrame, status: DataFrame) -> DataFrame:
         F.min_by(ends, order_key()).alias("a"), F.max_by(ends, order_key()).alias("b")).select(
         *CAR, "stint_no", F.col("a.frame_id").alias("first_frame"), F.col("b.frame_id").alias("last_frame"),
         F.col("a.current_lap_num").alias("first_lap"), F.col("b.current_lap_num").alias("last_lap"))
+    stints = materialized(stints)
+    bounds = stints.select(*CAR, "stint_no", "first_frame", "last_frame")
     # samples come out of packets of twenty cars: more rows than Spark expects when it looks for a side to broadcast
-    seen = status.hint("merge").join(stints.select(*CAR, "stint_no", "first_frame", "last_frame"), CAR).where(
+    few = stints.count() <= BROADCAST_STINTS
+    seen = (status.join(F.broadcast(bounds), CAR) if few else status.hint("merge").join(bounds, CAR)).where(
         F.col("frame_id").between(F.col("first_frame"), F.col("last_frame")))
     tyres = seen.groupBy(*CAR, "stint_no").agg(F.max_by(F.struct("tyre_visual_compound"), order_key()).alias("t"))
     return stints.join(tyres, [*CAR, "stint_no"], "left").withColumn(
@@ -46,9 +52,9 @@ def stints_of(stint_rows: DataFrame, status: DataFrame) -> DataFrame:
 def stint_history(spark: SparkSession, root: str) -> DataFrame:
     """Every car's stints from pit visit to pit visit, beside the compounds that the report lists."""
     t = Tables(spark, root)
-    rows = stint_samples(tiers.clean_lap_samples(t, ["current_lap_num", "pit_status"]))
+    rows = stint_samples(tiers.changing_lap_samples(t, ["pit_status"], others=["current_lap_num"]))
     reported = reports.tyre_stints_of(t).select(*CAR, F.col("stints").alias("report_stints"))
-    return stints_of(rows, full_tier.car_status_wheels(spark, root)).join(reported, CAR, "left").select(
+    return stints_of(rows, full_tier.status_wheels(t, ["tyre_visual_compound"])).join(reported, CAR, "left").select(
         *CAR, "stint_no", "first_frame", "last_frame", "first_lap", "last_lap", "tyre", "report_stints")
 
 
