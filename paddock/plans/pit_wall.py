@@ -20,7 +20,7 @@ from paddock.operators.ordering import order_key, without_undone
 from paddock.plans import full_tier, history, tiers
 from paddock.plans.driving import CAR, S, races_of
 from paddock.schemas import TABLE_SCHEMAS
-from paddock.sources.storage import exists, job_folder
+from paddock.sources.storage import exists, job_folder, materialized
 from paddock.sources.tables import Tables, table_path
 from paddock.streaming.archive import read_packet_stream
 
@@ -48,12 +48,12 @@ def race_standings(t: Tables) -> DataFrame:
     A car ends a lap when its first sample of the next one began.
     """
     races = races_of(t)
-    samples = tiers.clean_lap_samples(races, ["current_lap_num", "current_lap_time", "pit_status"])
+    samples = materialized(tiers.changing_lap_samples(races, ["current_lap_num", "pit_status"], present=["current_lap_time"]))
     begun = F.struct((F.col("session_time") - F.col("current_lap_time")).alias("race_time"), "frame_id")
     ends = (without_undone(samples).where("current_lap_num > 1 and current_lap_time is not null")
             .groupBy(*CAR, (F.col("current_lap_num") - 1).alias("lap"))
             .agg(F.min_by(begun, order_key()).alias("end")).select(*CAR, "lap", "end.*"))
-    stints = history.stints_of(history.stint_samples(samples), full_tier.status_wheels(races))
+    stints = history.stints_of(history.stint_samples(samples), full_tier.status_wheels(races, ["tyre_visual_compound"]))
     fitted = ends.join(stints.select(*CAR, "first_frame", "stint_no", "tyre"), CAR).where("first_frame <= frame_id").groupBy(
         *CAR, "lap").agg(F.max_by(F.struct((F.col("stint_no") - 1).alias("stops"), "tyre"), "stint_no").alias("stint"))
     order = Window.partitionBy(S, "lap").orderBy("race_time", "car_idx")
