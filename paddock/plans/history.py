@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import labels
-from paddock.operators.ordering import global_position, order_key, ordered, without_undone
+from paddock.operators.ordering import first_per_group, global_position, order_key, ordered, without_undone
+from paddock.operators.packets import slot_arrays
+from paddock.operators.thinning import packets_at_changes
 from paddock.plans import full_tier, reports, tiers
 from paddock.sources.storage import materialized
 from paddock.sources.tables import Tables
@@ -58,21 +60,39 @@ def stint_history(spark: SparkSession, root: str) -> DataFrame:
         *CAR, "stint_no", "first_frame", "last_frame", "first_lap", "last_lap", "tyre", "report_stints")
 
 
+def wear_by_lap(t: Tables, rows: DataFrame, changing: list[str]) -> DataFrame:
+    """The last wear of each stint and lap among the status samples of frames driven in it.
+
+    ``rows`` are stint samples next to a change of the ``changing`` fields.  The frames between
+    two changes belong to the stints and laps of the first, so status packets are
+    matched whole, and only the last ones before a change are unpacked.
+    """
+    packets = slot_arrays(t.lap_packets, full_tier.STATUS_HEADER, changing)
+    change = F.last(F.when(F.col("kept"), F.col("ingest_seq")), ignorenulls=True).over(
+        ordered("session_uid").rowsBetween(Window.unboundedPreceding, 0))
+    frames = packets_at_changes(packets, changing).select("session_uid", "frame_id", change.alias("change")).distinct()
+    seen = full_tier.status_packets(t, ["tyres_wear"]).join(frames, ["session_uid", "frame_id"])
+    # cars come and go, so the last packet with each set of cars counts
+    last = first_per_group(seen, ["session_uid", "change", "occupied"], last=True)
+    laps = rows.select(*CAR, F.col("ingest_seq").alias("change"), "stint_no", F.col("current_lap_num").alias("lap"))
+    return full_tier.wheels_of(last, ["tyres_wear"], ["change"]).join(laps, [*CAR, "change"]).groupBy(*CAR, "stint_no", "lap").agg(
+        F.max_by(F.struct(*WEAR), order_key()).alias("wear"))
+
+
 def tyre_age(spark: SparkSession, root: str) -> DataFrame:
     """Wear of each wheel and lap time for every lap of every stint."""
     t = Tables(spark, root)
-    samples = tiers.clean_lap_samples(t, ["current_lap_num", "pit_status", "last_lap_time"])
-    rows, status = stint_samples(samples), full_tier.car_status_wheels(spark, root)
-    lap = F.col("current_lap_num").alias("lap")
-    frames = rows.where("current_lap_num is not null").select(*CAR, "stint_no", lap, "frame_id").distinct()
+    changing = ["current_lap_num", "pit_status", "last_lap_time"]
+    samples = materialized(tiers.changing_lap_samples(t, changing))
+    rows = stint_samples(samples)
+    driven = rows.where("current_lap_num is not null")
     times = samples.where("last_lap_time > 0").groupBy(*CAR, (F.col("current_lap_num") - 1).alias("lap")).agg(
         F.max_by("last_lap_time", order_key()).alias("lap_time"))
-    wear = status.hint("merge").join(frames, [*CAR, "frame_id"]).groupBy(*CAR, "stint_no", "lap").agg(
-        F.max_by(F.struct(*WEAR), order_key()).alias("wear"))
-    stints = stints_of(rows, status).select(*CAR, "stint_no", "first_lap", "tyre")
+    stints = stints_of(rows, full_tier.status_wheels(t, ["tyre_visual_compound"])).select(*CAR, "stint_no", "first_lap", "tyre")
     keys = [*CAR, "stint_no", "lap"]
-    return (frames.select(*keys).distinct().join(stints, [*CAR, "stint_no"]).join(times, [*CAR, "lap"], "left")
-            .join(wear, keys, "left")
+    return (driven.select(*CAR, "stint_no", F.col("current_lap_num").alias("lap")).distinct()
+            .join(stints, [*CAR, "stint_no"]).join(times, [*CAR, "lap"], "left")
+            .join(wear_by_lap(t, driven, changing), keys, "left")
             .select(*keys, "tyre", (F.col("lap") - F.col("first_lap")).alias("age"), "lap_time",
                     *(F.col("wear")[w].alias(w) for w in WEAR)))
 
