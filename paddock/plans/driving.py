@@ -47,8 +47,9 @@ def passes_between(samples: DataFrame) -> DataFrame:
 
 def overtakes(spark: SparkSession, root: str) -> DataFrame:
     """Every overtake on the track in all races: who passed whom, on which lap and where."""
-    fields = ["current_lap_num", "lap_distance", "car_position", "pit_status"]
-    return passes_between(tiers.driven_lap_samples(races_of(Tables(spark, root)), fields))
+    samples = tiers.changing_lap_samples(
+        races_of(Tables(spark, root)), ["car_position", "pit_status"], others=["current_lap_num", "lap_distance"])
+    return passes_between(without_undone(samples))
 
 
 def times_at_marks(samples: DataFrame, lengths: DataFrame) -> DataFrame:
