@@ -71,11 +71,11 @@ def wear_by_lap(t: Tables, rows: DataFrame, changing: list[str]) -> DataFrame:
     change = F.last(F.when(F.col("kept"), F.col("ingest_seq")), ignorenulls=True).over(
         ordered("session_uid").rowsBetween(Window.unboundedPreceding, 0))
     frames = packets_at_changes(packets, changing).select("session_uid", "frame_id", change.alias("change")).distinct()
-    seen = full_tier.status_packets(t, ["tyres_wear"]).join(frames, ["session_uid", "frame_id"])
+    seen = full_tier.status_packets(t, ["tyres_wear"]).hint("merge").join(frames, ["session_uid", "frame_id"])
     # cars come and go, so the last packet with each set of cars counts
     last = first_per_group(seen, ["session_uid", "change", "occupied"], last=True)
     laps = rows.select(*CAR, F.col("ingest_seq").alias("change"), "stint_no", F.col("current_lap_num").alias("lap"))
-    return full_tier.wheels_of(last, ["tyres_wear"], ["change"]).join(laps, [*CAR, "change"]).groupBy(*CAR, "stint_no", "lap").agg(
+    return full_tier.wheels_of(last, ["tyres_wear"], ["change"]).hint("merge").join(laps, [*CAR, "change"]).groupBy(*CAR, "stint_no", "lap").agg(
         F.max_by(F.struct(*WEAR), order_key()).alias("wear"))
 
 
