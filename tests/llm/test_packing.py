@@ -74,3 +74,13 @@ def test_pack_documents(spark):
         assert [o for o, _ in sorted(items)] == [sum(n for _, n in sorted(items)[:k]) for k in range(len(items))]
         assert sum(n for _, n in items) <= 16
     assert pack_documents(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_encoder_forgets_rare_words():
+    encoder = TextEncoder(read_vocabulary())
+    made_up = [" ".join(f"the w{k}x" for k in range(at, at + 500)) for at in range(0, 300_000, 500)]
+    first = encoder.encode(made_up[:1])
+    for at in range(0, len(made_up), 100):
+        encoder.encode(made_up[at:at + 100])
+    assert len(encoder.ids) < 260_000
+    assert "the" in encoder.ids and encoder.encode(made_up[:1]) == first
