@@ -84,3 +84,16 @@ def test_encoder_forgets_rare_words():
         encoder.encode(made_up[at:at + 100])
     assert len(encoder.ids) < 260_000
     assert "the" in encoder.ids and encoder.encode(made_up[:1]) == first
+
+
+def test_encoder_remembers_words_without_their_punctuation():
+    encoder = TextEncoder(read_vocabulary())
+    text = "cat, (cat) cat! Cat."
+    assert encoder.encode([text, "", text]) == encoder.whole([text, "", text])
+    assert {w for w in encoder.ids if "cat" in w} == {"cat"}
+
+
+def test_encoder_splits_and_lowers_like_the_tokenizer():
+    encoder = TextEncoder(read_vocabulary())
+    texts = [f"{c}Ab{c}{c}C1 {c} d{c}" for c in map(chr, range(0x250))] + [" ", "\n"]
+    assert encoder.encode(texts) == encoder.whole(texts)
