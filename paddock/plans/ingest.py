process_new_captures: shuffle raw payloads once, not per packet table

Symptom: process_new_captures shuffled 34 MB for 0.01 GB of input, most of it the JSON text of the same records.
Evidence: each packet table removed repeated records again, so all payloads were shuffled for every table and again for its session types; 14 such stages of 13 MB each made up most of the shuffle at 0.09 GB.
Fix: repeats are removed once, when the routed records are stored; the packet tables read those records and shuffle only their own cleaned rows. convert_raw_captures shares this.
Effect: at 1 GB of input CPU 1042 -> 800 s, shuffle 3.29 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 3080 -> 2356 s, shuffle 18.47 -> 3.99 GB, spill 0.22 -> 0.12 GB, read 0.93 -> 0.93 GB, longest task 90 -> 74 s, peak JVM execution memory of a task 1015 -> 1015 MB; with hot keys, at 1 GB of input CPU 1075 -> 928 s, shuffle 3.21 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -84,12 +84,12 @@ def convert_records(records: DataFrame, load_time: Column | None = None,
                     earlier: DataFrame | None = None) -> dict[int, DataFrame]:
     """Loadable raw records to cleaned packet tables, keyed by packet id.
 
-    Exact repeats are removed; the time-trial trim uses the first session
-    packet of each session among the same records and the ``earlier`` stored
-    session packets of sessions that go on.
+    ``records`` come from :func:`parsed_once`, so they hold no repeats.  The
+    time-trial trim uses the first session packet of each session among the
+    same records and the ``earlier`` stored session packets of sessions that
+    go on.
     """
-    recs = drop_exact_repeats(records.drop("payload"))
-    parsed = {pid: rawsrc.parse_packets(recs, pid, load_time) for pid in CONVERTED}
+    parsed = {pid: rawsrc.parse_packets(records, pid, load_time) for pid in CONVERTED}
     kinds = [S, "session_type", *ORDER_COLUMNS]
     firsts = parsed[1].select(kinds)
     if earlier is not None:
@@ -129,7 +129,7 @@ def load_tables(tables: dict[int, DataFrame], folder: str, captures: DataFrame |
 
 
 def parsed_once(records: DataFrame) -> DataFrame:
-    """Routed records, stored, so that every packet table reads them without parsing again."""
+    """Routed records without repeats, stored, so that every packet table reads them without parsing or shuffling them again."""
     return materialized(drop_exact_repeats(records.drop("payload")))
 
 
@@ -372,7 +372,7 @@ def process_captures(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
     late = materialized(late_captures(spark, fresh, known, full).join(pending, "capture_id", "left_anti"))
     records, loaded = fresh, pending
     if not late.isEmpty():
-        records, loaded = fresh.union(records_of(late)), pending.union(late)
+        records, loaded = parsed_once(fresh.union(records_of(late))), pending.union(late)
         known = stored_sessions(records.select(S).distinct(), loaded)
     new = records.select(S).distinct()
     tables = {CONVERTED[pid]: df for pid, df in convert_records(records, earlier=known).items()}

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from paddock import schemas
 from paddock.plans import ingest
+from paddock.sources import raw as rawsrc
 from paddock.sources.storage import read_captures, store_captures
 from paddock.sources.tables import Tables
 
@@ -115,6 +116,21 @@ def test_a_stopped_run_starts_again(spark, whole, tmp_path, monkeypatch):
     assert contents(spark, folder) == whole
 
 
+def test_records_that_come_twice_are_stored_once(spark, whole, tmp_path):
+    for captures in ("b", "abcd"):  # session 3 has b converted again, together with a
+        archive = Archive(spark, captures)
+        archive.raw_packets = archive.raw_packets.union(archive.raw_packets)
+        ingest.process_captures(spark, archive, str(tmp_path))
+    assert contents(spark, str(tmp_path)) == whole
+
+
+def test_conversion_does_not_shuffle_payloads(spark):
+    records = ingest.parsed_once(rawsrc.loadable(Archive(spark, "abcd").raw_packets))
+    for table in ingest.convert_records(records).values():
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "packet_encoded" in plan and "first(packet_encoded" not in plan
+
+
 def test_time_trials_keep_their_first_car(spark, whole):
     trial = [r for r in whole["full lap_packets"] if "session_uid='3'" in r]
     assert len(trial) == 2 and all(r.count("car_idx=") == 1 for r in trial)
